@@ -164,7 +164,7 @@ def censor(text: Column, dicts: list[Column]) -> Column:
     init = F.struct(text.alias("t"), F.lit(False).alias("f"))
 
     def step(acc: Column, e: Column) -> Column:
-        hit = (F.instr(F.lower(acc["t"]), e["word"]) > 0) & acc["t"].rlike(e["pattern"])
+        hit = (F.instr(F.lower(acc["t"]), e["word"]) > 0) & F.regexp_like(acc["t"], e["pattern"])
         return F.when(hit, F.struct(F.regexp_replace(acc["t"], e["pattern"], stars(e["len"])).alias("t"),
                                     F.lit(True).alias("f"))).otherwise(acc)
 
