@@ -24,8 +24,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a file stream (new files become micro-batches)."""
-    reader = spark.readStream.schema(RAW_TABLES[name])
+    """The same table read as a file stream (new files become micro-batches).
+
+    The stream watches ``tables_dir`` for files named like the table
+    (``<name>.parquet`` and, as data arrives, ``<name>*.parquet``)."""
+    reader = (spark.readStream.schema(RAW_TABLES[name])
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(tables_dir)
