@@ -44,8 +44,8 @@ def block_lists(events: DataFrame) -> DataFrame:
 
 
 def chat_list(updates: DataFrame) -> DataFrame:
-    """Active chat words: word, added_seq, position."""
-    return wl.current_list(updates, wl.CHAT).select("word", "added_seq", "position")
+    """Active chat words: word, added_seq."""
+    return wl.current_list(updates, wl.CHAT, with_position=False).select("word", "added_seq")
 
 
 def chat_entries(words: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def price_quantiles(products: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def current_entries(updates: DataFrame) -> DataFrame:
     """Current product list as dictionary entries ranked by insertion."""
-    return wl.dictionary_entries(wl.current_list(updates, wl.PRODUCTS), "added_seq")
+    return wl.dictionary_entries(wl.current_list(updates, wl.PRODUCTS, with_position=False), "added_seq")
 
 
 def interval_entries(updates: DataFrame) -> DataFrame:

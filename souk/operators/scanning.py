@@ -34,6 +34,9 @@ def dictionary_arrays(entries: DataFrame, list_name: str, chunk_size: int = MAX_
     order: len descending, rank ascending, word.  Returns the frame and the
     number of chunks (from a count, so the plan is fixed before it runs).
     """
+    # The list is small and is read twice (its size decides the chunking);
+    # keep it in memory rather than replaying the edit log.
+    entries = entries.persist()
     n = entries.count()
     chunks = max(1, -(-n // chunk_size))
     fields = DICT_FIELDS + list(extra_fields)

@@ -47,10 +47,11 @@ def counted_edits(updates: DataFrame, wl: WordList, keep_blank: bool = False) ->
     return df if keep_blank else df.filter(F.col("key") != "")
 
 
-def current_list(updates: DataFrame, wl: WordList) -> DataFrame:
+def current_list(updates: DataFrame, wl: WordList, with_position: bool = True) -> DataFrame:
     """Active keys after all edits with the metadata of the activating add.
 
-    Columns: word, added_seq, added_timestamp, source, request_id, position.
+    Columns: word, added_seq, added_timestamp, source, request_id and, with
+    ``with_position``, the 1-based insertion rank ``position``.
     """
     edits = counted_edits(updates, wl)
     state = (edits.groupBy("key")
@@ -68,6 +69,8 @@ def current_list(updates: DataFrame, wl: WordList) -> DataFrame:
         F.col("a.timestamp").alias("added_timestamp"),
         F.col("a.source").alias("source"),
         F.col("a.request_id").alias("request_id"))
+    if not with_position:
+        return active
     return (global_row_number(active, ["added_seq", "word"], "position")
             .withColumn("position", F.col("position").cast("int")))
 

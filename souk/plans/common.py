@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.sources.tables import read_table
+from souk.sources.tables import read_table, spread
 
 # Processing time the feed repair uses for empty or unreadable time text.
 FEED_NOW_MS = 1775001600000  # 2026-04-01T00:00:00Z
@@ -15,6 +15,11 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Tables whose rows carry heavy per-row work (JSON bodies, long texts).
+HEAVY_TABLES = {"product_files", "chat_messages", "shop_searches", "client_requests", "log_records"}
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread(df) if name in HEAVY_TABLES else df
