@@ -1,7 +1,7 @@
 -- Current orders: per key the latest change after the last truncate, in lsn order.
 WITH r AS (
   SELECT DISTINCT ON (source.lsn) * FROM order_changes WHERE op IS NOT NULL AND source.lsn IS NOT NULL
-  ORDER BY source.lsn, key_id DESC NULLS LAST, op DESC NULLS LAST, ts_ms DESC NULLS LAST, (after IS NOT NULL) DESC, (before IS NOT NULL) DESC
+  ORDER BY source.lsn, key_id DESC NULLS LAST, op DESC NULLS LAST, ts_ms DESC NULLS LAST, (after IS NOT NULL) DESC
 ), marks AS (
   SELECT source."table" AS t, max(source.lsn) AS trunc FROM r WHERE op = 't' GROUP BY 1
 ), live AS (

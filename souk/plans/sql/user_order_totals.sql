@@ -1,7 +1,7 @@
 -- Current users with the count and quantity of their current orders.
 WITH ur AS (
   SELECT DISTINCT ON (source.lsn) * FROM user_changes WHERE op IS NOT NULL AND source.lsn IS NOT NULL
-  ORDER BY source.lsn, key_id DESC NULLS LAST, op DESC NULLS LAST, ts_ms DESC NULLS LAST, (after IS NOT NULL) DESC, (before IS NOT NULL) DESC
+  ORDER BY source.lsn, key_id DESC NULLS LAST, op DESC NULLS LAST, ts_ms DESC NULLS LAST, (after IS NOT NULL) DESC
 ), um AS (SELECT source."table" AS t, max(source.lsn) AS trunc FROM ur WHERE op = 't' GROUP BY 1),
 ul AS (
   SELECT key_id, arg_max({'op': op, 'after': after}, source.lsn).op AS op, arg_max({'op': op, 'after': after}, source.lsn).after AS after
@@ -10,7 +10,7 @@ ul AS (
 ), users AS (SELECT after.id AS id, after.name AS name, after.email AS email FROM ul WHERE op IN ('c','r','u')),
 orr AS (
   SELECT DISTINCT ON (source.lsn) * FROM order_changes WHERE op IS NOT NULL AND source.lsn IS NOT NULL
-  ORDER BY source.lsn, key_id DESC NULLS LAST, op DESC NULLS LAST, ts_ms DESC NULLS LAST, (after IS NOT NULL) DESC, (before IS NOT NULL) DESC
+  ORDER BY source.lsn, key_id DESC NULLS LAST, op DESC NULLS LAST, ts_ms DESC NULLS LAST, (after IS NOT NULL) DESC
 ), om AS (SELECT source."table" AS t, max(source.lsn) AS trunc FROM orr WHERE op = 't' GROUP BY 1),
 ol AS (
   SELECT key_id, arg_max({'op': op, 'after': after}, source.lsn).op AS op, arg_max({'op': op, 'after': after}, source.lsn).after AS after
