@@ -94,19 +94,20 @@ def moderate_current(messages: DataFrame, events: DataFrame, updates: DataFrame)
 def block_state_as_of(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``_blocked``: whether the receiver blocked the sender as of the
     message, from counted events with a smaller seq.  Messages and events
-    are unioned per pair and the last event before each message is read
-    with a running ``last(..., ignorenulls)`` over the pair's seq order."""
+    are unioned per pair (messages keep their columns) and the last event
+    before each message is read with a running ``last(..., ignorenulls)``
+    over the pair's seq order; no join back to the messages is needed."""
     ev = counted_blocks(events).select(F.col("user_id").alias("_r"), F.col("blocked_user_id").alias("_s"),
                                        F.col("seq").alias("_seq"), (F.col("action") == "block").alias("_act"),
-                                       F.lit(None).cast("long").alias("_msg"))
-    msg = messages.select(F.col("receiver").alias("_r"), F.col("sender").alias("_s"), F.col("seq").alias("_seq"),
-                          F.lit(None).cast("boolean").alias("_act"), F.col("seq").alias("_msg"))
+                                       F.lit(False).alias("_is_msg"))
+    msg = messages.select(*messages.columns, F.col("receiver").alias("_r"), F.col("sender").alias("_s"),
+                          F.col("seq").alias("_seq"), F.lit(None).cast("boolean").alias("_act"),
+                          F.lit(True).alias("_is_msg"))
     w = Window.partitionBy("_r", "_s").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    state = (ev.unionByName(msg)
-             .withColumn("_blocked", F.coalesce(F.last("_act", ignorenulls=True).over(w), F.lit(False)))
-             .filter(F.col("_msg").isNotNull())
-             .select(F.col("_msg").alias("seq"), "_blocked"))
-    return messages.join(state, "seq", "left")
+    return (msg.unionByName(ev, allowMissingColumns=True)
+            .withColumn("_blocked", F.coalesce(F.last("_act", ignorenulls=True).over(w), F.lit(False)))
+            .filter(F.col("_is_msg"))
+            .select(*messages.columns, "_blocked"))
 
 
 def moderate_as_of(messages: DataFrame, events: DataFrame, updates: DataFrame) -> DataFrame:
