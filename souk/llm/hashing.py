@@ -14,20 +14,22 @@ SLICE = 1 << 21
 
 _RANDOM = np.random.default_rng(20260301)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[32, *range(9, 14)]] = True
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = (_powers(b, SLICE + 1) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+UNBASE = pow(BASE, -1, 1 << 64)
+_UP, _DOWN = (powers(b, SLICE + 1) for b in (BASE, UNBASE))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,7 +69,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         span = data[begin:ends[upto - 1]]
         up, down = _UP, _DOWN
         if len(span) > SLICE:  # one word longer than a slice
-            up, down = (_powers(int(b[1]), len(span) + 1) for b in (_UP, _DOWN))
+            up, down = (powers(b, len(span) + 1) for b in (BASE, UNBASE))
         sums = np.zeros(len(span) + 1, dtype=np.uint64)
         np.cumsum(_BYTE[_LOWER[span]] * up[:len(span)], out=sums[1:])
         a, b = starts[done:upto] - begin, ends[done:upto] - begin
@@ -83,7 +85,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, first = word_hashes(*utf8(texts))
     runs = np.zeros(len(hashes) + words, dtype=np.uint64)
     for k in range(words):
-        runs[:len(hashes)] = runs[:len(hashes)] * np.uint64(_BASE)
+        runs[:len(hashes)] = runs[:len(hashes)] * np.uint64(BASE)
         runs[:len(hashes) - k] += hashes[k:]
     counts = np.diff(first)
     sets = []
@@ -94,7 +96,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
             whole = np.uint64(count)
             with np.errstate(over="ignore"):
                 for h in hashes[begin:begin + count]:
-                    whole = whole * np.uint64(_BASE) + h
+                    whole = whole * np.uint64(BASE) + h
             sets.append(mix(np.array([whole] if count else [], dtype=np.uint64)))
     return (np.concatenate(sets) if sets else np.empty(0, np.uint64),
             np.concatenate([[0], np.cumsum([len(x) for x in sets], dtype=np.int64)]).astype(np.int64))

@@ -53,9 +53,9 @@ def _sketches(words: int):
             keys = mix(keys + np.arange(KEYS, dtype=np.uint64)).view(np.int64)
             lists = np.concatenate([[0], np.cumsum((size > 0) * KEYS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row_key"], pa.array(size),
+                [batch["doc_id"], batch["doc_key"], pa.array(size),
                  pa.array(_node(sets, at), mask=size == 0), pa.ListArray.from_arrays(lists, keys.ravel())],
-                ["doc_id", "row_key", "n_shingles", "node", "keys"])
+                ["doc_id", "doc_key", "n_shingles", "node", "keys"])
     return run
 
 
@@ -145,7 +145,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     case, split at ASCII white space), or its whole word sequence if shorter.
     Two documents link when ``100 * |a & b| >= percent * |a | b|``; classes
     are what links connect.  Returns one row per row of ``docs``: ``doc_id``,
-    ``n_shingles``, ``component_id`` (least id of the class) and ``n_links``.
+    ``n_shingles``, ``component_id`` (least id of the class), ``n_links``,
+    ``class_key``, equal within a class and nowhere else, and ``doc_key``, a hash of id and text.
 
     Null, empty and blank texts have no shingles and link with nothing.  Equal
     sets link and are compared as one.  Repeated ids are documents of their
@@ -154,11 +155,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     if percent < LEAST_SIMILARITY:
         raise ValueError(f"the keys are made for a similarity of {LEAST_SIMILARITY} percent or more")
     doc_id, text = docs[id_column].cast("long"), docs[text_column]
-    rows = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64(text)).alias("row_key"), text.alias("text"))
+    rows = docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), text.alias("text"))
     sketches = written(rows.mapInArrow(
-        _sketches(words), "doc_id long, row_key long, n_shingles long, node long, keys array<long>"), "sketches")
+        _sketches(words), "doc_id long, doc_key long, n_shingles long, node long, keys array<long>"), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"),
+        F.min("doc_id").alias("first_id"), F.min("doc_key").alias("doc_key"), F.count("*").alias("copies"),
         F.max("n_shingles").alias("n_shingles"))
 
     # Groups: a node joins the least node that shares a key with it, and then the least that those have joined.
@@ -177,9 +178,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     cell = F.struct("home", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
     member = homes.join(sized(homes), "home").select("node", cell.alias("blocks"))
     asked = lookups.join(sized(lookups), "home").groupBy("node").agg(F.collect_list(cell).alias("lookups"))
-    wanted = nodes.select("node", "row_key", "copies").join(member, "node").join(asked, "node")
+    wanted = nodes.select("node", "doc_key", "copies").join(member, "node").join(asked, "node")
 
-    sets = written(rows.select("row_key", "text").join(wanted, "row_key").select(
+    sets = written(rows.select("doc_key", "text").join(wanted, "doc_key").select(
         "node", "copies", "blocks", "lookups", "text").mapInArrow(
         _shingles(words), "node long, copies long, blocks struct<home: long, block: long>, "
         "lookups array<struct<home: long, block: long>>, shingles binary"), "shingles")
@@ -191,16 +192,25 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     classes = connected_components(links).join(nodes.select("node", "first_id"), "node")
     ids = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked_nodes = classes.join(ids, "root").select("node", "component_id").join(
+    linked_nodes = classes.join(ids, "root").select("node", "root", "component_id").join(
         links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links")), "node")
     known = nodes.join(linked_nodes, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id"),
+        "node", F.coalesce("root", "node").alias("root"), F.coalesce("component_id", "first_id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).where("n_links > 0")
-    return sketches.select("doc_id", "n_shingles", "node").join(known, "node", "left").select(
+    return sketches.select("doc_id", "doc_key", "n_shingles", "node").join(known, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node", "doc_key").alias("class_key"), "doc_key")
+
+
+def one_of_each_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs(doc_id, text, ...)`` with only the first document, by id, of each class of similar ones."""
+    classes = similar_documents(docs, words=words, percent=percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
+    kept = classes.groupBy("class_key").agg(first).select(F.col("first.doc_key").alias("__key"))
+    return docs.withColumn("__key", F.xxhash64(F.col("doc_id").cast("long"), "text")).join(
+        kept, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count, class and links of every document in ``documents``."""
-    return similar_documents(read_table(spark, tables_dir, "documents"))
+    return similar_documents(read_table(spark, tables_dir, "documents")).drop("class_key", "doc_key")
