@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.pieces import pieces
+from souk.llm.workers import held
 from souk.sources.tables import read_table
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded parts that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 
 # Children of a node of the segment tree: the parts of most words fit under one root.
 FAN = 16
@@ -91,16 +92,17 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder(dict):
-    """Token ids of text parts, remembered without the space before them."""
+    """Token ids of text parts as 32-bit numbers, remembered without the space before the part."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern)
-        self.merged = lru_cache(REMEMBERED // 2)(lambda match: merge(match.encode(), ranks))
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.merged = lru_cache(REMEMBERED // 2)(lambda match: np.array(merge(match.encode(), ranks), np.int32).tobytes())
 
-    def ids(self, part: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.merged, self.split.findall(part))))
+    def ids(self, part: str) -> bytes:
+        return b"".join(map(self.merged, self.split.findall(part)))
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def __missing__(self, part: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
         ids = self[part] = self.ids(" " + part)
@@ -110,50 +112,62 @@ class Encoder(dict):
         out, begins = [], True
         for parts in pieces(text):
             if begins:
-                out.append(np.array(self.ids(parts[0]), dtype=np.int32))
+                out.append(self.ids(parts[0]))
                 parts, begins = parts[1:], False
-            out.append(np.fromiter(chain.from_iterable(map(self.__getitem__, parts)), dtype=np.int32))
-        return np.concatenate(out)
+            out.append(b"".join(map(self.__getitem__, parts)))
+        return np.frombuffer(b"".join(out), np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
-def encode(spark: SparkSession, text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+
+def _encoder(spark: SparkSession, rank_file: str) -> Callable[[], Encoder]:
+    """The encoder of this worker; the file is read once, on the driver, and sent along."""
+    with open(rank_file, "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+    return lambda: held(rank_file, lambda: Encoder(read_ranks(ranks.value)))
+
+
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([*ids, np.empty(0, np.int32)]))
+
+
+def encode(spark: SparkSession, text: Column, rank_file: str) -> Column:
     """Token ids of each whole text as an array; null and empty texts have none."""
-    ranks, held = _shared(spark, rank_file), []
+    encoder = _encoder(spark, rank_file)
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(Encoder(read_ranks(ranks.value), pattern))
-        ids = [held[0].encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
+        return _lists([encoder().encode(t.as_py() or "") for t in texts])
 
     return run(text)
 
 
 def decode(spark: SparkSession, ids: Column, rank_file: str) -> Column:
     """The bytes that each array of token ids stands for; null for a null array."""
-    ranks, held = _shared(spark, rank_file), []
+    encoder = _encoder(spark, rank_file)
 
     @F.arrow_udf("binary")
     def run(lists: pa.Array) -> pa.Array:
-        if not held:
-            held.append({rank: token for token, rank in read_ranks(ranks.value).items()})
-        token = held[0].__getitem__
-        return pa.array([b"".join(map(token, x.values.to_pylist())) if x.is_valid else None for x in lists], pa.binary())
+        return pa.array([encoder().decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.binary())
 
     return run(ids)
 
 
-def _shared(spark: SparkSession, rank_file: str):
-    with open(rank_file, "rb") as file:
-        return spark.sparkContext.broadcast(file.read())
+def encoded_documents(spark: SparkSession, docs: DataFrame, rank_file: str) -> DataFrame:
+    """``docs`` with ``token_ids`` of its ``text`` and ``decoded``, the bytes that these ids give back.
 
+    Both come from one pass, so that the ids need not travel twice.  Null texts
+    count as empty; repeated rows get a row each."""
+    encoder = _encoder(spark, rank_file)
 
-def encoded_documents(spark: SparkSession, docs: DataFrame, rank_file: str) -> DataFrame:
-    """``docs`` with ``token_ids`` of its ``text`` and ``decoded``, the bytes that these ids give back."""
-    encoded = docs.withColumn("token_ids", encode(spark, docs["text"], rank_file))
-    return encoded.withColumn("decoded", decode(spark, encoded["token_ids"], rank_file))
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = [encoder().encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(map(encoder().decode, ids), pa.binary())], ["token_ids", "decoded"])
+
+    return docs.withColumn("__both", both(docs["text"])).withColumns(
+        {"token_ids": F.col("__both.token_ids"), "decoded": F.col("__both.decoded")}).drop("__both")
 
 
 def document_encodings(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

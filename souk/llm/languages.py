@@ -8,6 +8,7 @@ four letters down to one.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from souk.llm.workers import held
 from souk.sources.tables import read_table
 
 # Labelled documents of each language that a model is fitted on, about; they are picked by a hash of their text.
@@ -29,7 +31,7 @@ LANGUAGES = 200
 UNKNOWN = "und"
 
 # Word scores that a task remembers, and characters of a long text that it splits into words at a time.
-REMEMBERED, SPAN = 500_000, 1 << 20
+REMEMBERED, SPAN = 120_000, 1 << 20
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -130,16 +132,18 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
 def predicted_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """``lang_pred`` and ``score`` of each whole text, by the text alone."""
     shared = spark.sparkContext.broadcast((model.languages, model.rows, model.known))
-    held: list[LanguageModel] = []
+    key = uuid.uuid4().hex
+
+    def load() -> LanguageModel:
+        own = LanguageModel([], {})
+        own.languages, own.rows, own.known = shared.value
+        own.forget()
+        return own
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        if not held:
-            own = LanguageModel([], {})
-            own.languages, own.rows, own.known = shared.value
-            own.forget()
-            held.append(own)
-        found = [held[0].predict(t.as_py()) for t in texts]
+        own = held(key, load)
+        found = [own.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array(
             [f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 

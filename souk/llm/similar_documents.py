@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
 from souk.llm.hashing import mix, shingle_sets
+from souk.llm.workers import small_batches
 from souk.session import written
 from souk.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def _node(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _sketches(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets, at = shingle_sets(batch["text"], words)
             size = np.diff(at)
             full = np.flatnonzero(size)
@@ -62,7 +63,7 @@ def _sketches(words: int):
 def _shingles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # rows that repeat an id and text arrive together
-        for batch in batches:
+        for batch in small_batches(batches):
             sets, at = shingle_sets(batch["text"], words)
             nodes = _node(sets, at).tolist()
             rows = [i for i, (a, b) in enumerate(zip(nodes, batch["node"].to_pylist()))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.pieces import pieces
+from souk.llm.workers import held
 from souk.sources.tables import read_table
 
 # Bytes of text that go to the tokenizer in one call, and lengths that a task remembers.
-BATCH_BYTES, REMEMBERED = 1 << 18, 400_000
+BATCH_BYTES, REMEMBERED = 1 << 18, 600_000
 
 TOKEN_LIMIT = 512
 
@@ -63,13 +65,12 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
     Null and empty texts have 0.  The file is read once, on the driver, and sent along."""
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    held: list[PieceLengths] = []
+    key = uuid.uuid4().hex
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(PieceLengths(vocabulary.value))
-        return pa.array([held[0].count(t.as_py() or "") for t in texts], pa.int64())
+        lengths = held(key, lambda: PieceLengths(vocabulary.value))
+        return pa.array([lengths.count(t.as_py() or "") for t in texts], pa.int64())
 
     return count(text)
 

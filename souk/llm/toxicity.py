@@ -9,6 +9,7 @@ group does not count against a text.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.llm.workers import held
 from souk.session import written
 from souk.sources.tables import read_table
 
@@ -41,7 +43,7 @@ _SWAP = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in
 
 PREFIXES = (4, 5, 6)
 _WORD, _SENTENCE = re.compile(r"[^\W\d_]+"), re.compile(r"[^.!?\n]+")
-SPAN, REMEMBERED = 1 << 20, 500_000
+SPAN, REMEMBERED = 1 << 20, 400_000
 
 
 def features(word: str) -> list[str]:
@@ -175,13 +177,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     """Probability between 0 and 1 for each whole text; null counts as empty."""
     shared = spark.sparkContext.broadcast((model.weights, model.bias))
-    held: list[ToxicityModel] = []
+    key = uuid.uuid4().hex
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(ToxicityModel(*shared.value))
-        return pa.array([held[0].score(t.as_py()) for t in texts], pa.float64())
+        own = held(key, lambda: ToxicityModel(*shared.value))
+        return pa.array([own.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
 
