@@ -17,11 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.session import written
+
 _PART = "_range_part"
 
 
 def _ranged(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    return df.repartitionByRange(*group, *order).withColumn(_PART, F.spark_partition_id())
+    """The rows with the number of their range, written once.
+
+    Summaries and rows read the same table, so a range means the same to both.
+    Two runs of one plan could draw different boundaries."""
+    return written(df.repartitionByRange(*group, *order).withColumn(_PART, F.spark_partition_id()), "ranges")
 
 
 def _local(group: list[str], order: list[str]) -> Window:
@@ -33,21 +39,20 @@ def _over_parts(group: list[str]) -> Window:
     return w.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _attach(ranged: DataFrame, summary: DataFrame, group: list[str], small: bool) -> DataFrame:
+def _attach(ranged: DataFrame, summary: DataFrame, group: list[str]) -> DataFrame:
     keys = [_PART, *group]
-    return ranged.join(F.broadcast(summary) if small else summary, keys, "left")
+    return ranged.join(summary, keys, "left")
 
 
 def row_number_within(df: DataFrame, order: list[str], name: str = "row_number",
-                      group: list[str] | None = None, few_groups: bool = True) -> DataFrame:
+                      group: list[str] | None = None) -> DataFrame:
     """1-based row number over ``order`` within ``group`` (whole table when
-    no group).  ``few_groups`` lets the per-range summary be broadcast; it
-    holds one row per (range, group)."""
+    no group)."""
     group = list(group or [])
     ranged = _ranged(df, group, order)
     counts = ranged.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(_PART, *group, F.coalesce(F.sum("_n").over(_over_parts(group)), F.lit(0)).alias("_off"))
-    out = _attach(ranged, offsets, group, few_groups)
+    out = _attach(ranged, offsets, group)
     return (out.withColumn(name, (F.col("_off") + F.row_number().over(_local(group, order))).cast("long"))
             .drop(_PART, "_off"))
 
@@ -58,8 +63,7 @@ def global_row_number(df: DataFrame, order: list[str], name: str = "row_number")
 
 
 def running_sum_within(df: DataFrame, order: list[str], value: str, name: str,
-                       group: list[str] | None = None, few_groups: bool = True,
-                       include_current: bool = True) -> DataFrame:
+                       group: list[str] | None = None, include_current: bool = True) -> DataFrame:
     """Running sum of ``value`` over ``order`` within ``group``."""
     group = list(group or [])
     ranged = _ranged(df, group, order)
@@ -68,24 +72,24 @@ def running_sum_within(df: DataFrame, order: list[str], value: str, name: str,
     frame_end = Window.currentRow if include_current else -1
     local = F.coalesce(F.sum(value).over(_local(group, order).rowsBetween(Window.unboundedPreceding, frame_end)),
                        F.lit(0))
-    out = _attach(ranged, before, group, few_groups)
+    out = _attach(ranged, before, group)
     return out.withColumn(name, F.col("_b") + local).drop(_PART, "_b")
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, name: str,
-                       group: list[str] | None = None, few_groups: bool = True) -> DataFrame:
+                       group: list[str] | None = None) -> DataFrame:
     """Max of ``value`` over rows strictly earlier in the order (null first)."""
     group = list(group or [])
     ranged = _ranged(df, group, order)
     maxes = ranged.groupBy(_PART, *group).agg(F.max(value).alias("_m"))
     before = maxes.select(_PART, *group, F.max("_m").over(_over_parts(group)).alias("_b"))
     local = F.max(value).over(_local(group, order).rowsBetween(Window.unboundedPreceding, -1))
-    out = _attach(ranged, before, group, few_groups)
+    out = _attach(ranged, before, group)
     return out.withColumn(name, _greatest_nullable(F.col("_b"), local)).drop(_PART, "_b")
 
 
 def previous_within(df: DataFrame, order: list[str], value: str, name: str,
-                    group: list[str] | None = None, few_groups: bool = False) -> DataFrame:
+                    group: list[str] | None = None) -> DataFrame:
     """``value`` of the previous row in the order within ``group`` (null for
     the group's first row)."""
     group = list(group or [])
@@ -95,7 +99,7 @@ def previous_within(df: DataFrame, order: list[str], value: str, name: str,
     before = lasts.select(_PART, *group, F.lag("_l").over(
         (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(_PART)).alias("_b"))
     w = _local(group, order)
-    out = _attach(ranged, before, group, few_groups)
+    out = _attach(ranged, before, group)
     first = F.row_number().over(w) == 1
     return (out.withColumn(name, F.when(first, F.col("_b")).otherwise(F.lag(value).over(w)))
             .drop(_PART, "_b"))

@@ -101,11 +101,9 @@ def current_entries(updates: DataFrame) -> DataFrame:
 
 
 def interval_entries(updates: DataFrame) -> DataFrame:
-    """Every activation of a product word, with its validity times."""
-    iv = wl.list_intervals(updates, wl.PRODUCTS)
-    return wl.dictionary_entries(iv, "valid_from_seq").join(
-        iv.select("word", F.col("valid_from_seq").alias("rank"), "valid_from_ts", "valid_to_ts"),
-        ["word", "rank"])
+    """Every time span in which a product word was listed."""
+    return wl.dictionary_entries(wl.timed_entries(updates, wl.PRODUCTS), "rank",
+                                 extra_fields=("valid_from_ts", "valid_to_ts"))
 
 
 def scan_products(products: DataFrame, entries: DataFrame, as_of: Column | None = None) -> DataFrame:

@@ -96,6 +96,25 @@ def list_intervals(updates: DataFrame, wl: WordList) -> DataFrame:
                     parse_iso_utc(F.col("_to.timestamp")).alias("valid_to_ts")))
 
 
+def timed_entries(updates: DataFrame, wl: WordList) -> DataFrame:
+    """The list as it stood at any time, by the edits' own times: word, rank,
+    valid_from_ts and valid_to_ts (exclusive; null while it still holds).
+
+    At a given time only edits made until then count; of these, the greatest
+    seq decides whether a word is listed, and the first add since its last
+    removal is its rank.  Edits without a readable time never count."""
+    edits = counted_edits(updates, wl).withColumn("_at", parse_iso_utc("timestamp")).filter("_at is not null")
+    seen = Window.partitionBy("key").orderBy("_at")
+    removed = F.max(F.when(~F.col("is_add"), F.col("seq"))).over(seen)
+    adds = F.collect_set(F.when(F.col("is_add"), F.col("seq"))).over(seen)
+    states = (edits.withColumn("_removed", removed).withColumn("_adds", adds)
+              .withColumn("rank", F.array_min(F.filter("_adds", lambda s: F.col("_removed").isNull() | (s > F.col("_removed")))))
+              .select("key", "_at", "rank").distinct())
+    return (states.withColumn("valid_to_ts", F.lead("_at").over(Window.partitionBy("key").orderBy("_at")))
+            .filter("rank is not null")
+            .select(F.col("key").alias("word"), "rank", F.col("_at").alias("valid_from_ts"), "valid_to_ts"))
+
+
 def plan_edits(updates: DataFrame, wl: WordList = PRODUCTS) -> DataFrame:
     """The list API's answer to each counted edit: 200 applied, 400 blank,
     409 add of an active key, 404 remove of an inactive key."""
@@ -156,8 +175,9 @@ def clear_list_edits(active: DataFrame, request_id: str, now_text: str) -> DataF
 DICT_ENTRY = "struct<word:string,rank:bigint,len:int,pattern:string>"
 
 
-def dictionary_entries(words: DataFrame, rank_col: str, whole_word: bool = True) -> DataFrame:
-    """Words with their match pattern, length and rank (for ordering)."""
+def dictionary_entries(words: DataFrame, rank_col: str, whole_word: bool = True,
+                       extra_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Words with their match pattern, length and rank (for ordering), and any extra fields."""
     pattern = whole_word_pattern(F.col("word")) if whole_word else substring_pattern(F.col("word"))
     return words.select("word", F.col(rank_col).cast("long").alias("rank"),
-                        F.length("word").cast("int").alias("len"), pattern.alias("pattern"))
+                        F.length("word").cast("int").alias("len"), pattern.alias("pattern"), *extra_fields)

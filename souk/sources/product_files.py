@@ -83,15 +83,16 @@ def _py_int(v: Column) -> Column:
     zero, integer-valued text parses, anything else is null."""
     k = kind(v)
     text = ustrip(as_text(v))
-    return (F.when(k.isin("number", "boolean"), F.try_variant_get(v, "$", "double").cast("long"))
+    return (F.when(k.isin("number", "boolean"), F.try_variant_get(v, "$", "double").try_cast("long"))
             .when((k == "string") & text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))
-            .cast("int"))
+            .try_cast("int"))
 
 
 def _py_float(v: Column) -> Column:
     """Float conversion: numbers and numeric text; anything else null."""
     k = kind(v)
-    return F.when(k.isin("number", "boolean", "string"), as_double(v))
+    number = ustrip(as_text(v)).rlike(r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf(inity)?)$")
+    return F.when(k.isin("number", "boolean") | ((k == "string") & number), as_double(v))
 
 
 def repair_price(rec: Column) -> Column:
@@ -151,15 +152,16 @@ def repair_timestamp(rec: Column, field: str, now_ms: int) -> Column:
     A number is truncated, then scaled from seconds when below 1e10.  Empty
     text gives ``now_ms``; numeric text is read as a double, scaled, then
     truncated; other text is ISO 8601 (UTC when zoneless) and unreadable
-    text gives ``now_ms``.  Absent or JSON null stays null.
+    text gives ``now_ms``.  Absent or JSON null stays null, and so does a number
+    that no 64-bit count of milliseconds can hold.
     """
     v = vget(rec, f"$.{field}")
     k = kind(v)
-    num = F.coalesce(F.try_variant_get(v, "$", "bigint"), F.try_variant_get(v, "$", "double").cast("long"))
-    num_ms = F.when(num < SECONDS_LIMIT, num * 1000).otherwise(num)
+    num = F.coalesce(F.try_variant_get(v, "$", "bigint"), F.try_variant_get(v, "$", "double").try_cast("long"))
+    num_ms = F.when(num < SECONDS_LIMIT, F.try_multiply(num, F.lit(1000))).otherwise(num)
     text = as_text(v)
     text_num = text.try_cast("double")
-    text_num_ms = F.when(text_num < SECONDS_LIMIT, text_num * 1000.0).otherwise(text_num).cast("long")
+    text_num_ms = F.when(text_num < SECONDS_LIMIT, text_num * 1000.0).otherwise(text_num).try_cast("long")
     iso_ms = F.unix_millis(parse_iso_utc(text))
     from_text = (F.when(text == "", F.lit(now_ms))
                  .when(text.rlike(r"^(\d+\.?\d*|\.\d+)$"), text_num_ms)
