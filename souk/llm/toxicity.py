@@ -129,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = {k: min(1.0, FITTED_DOCUMENTS / n) for k, n in sizes.items()}
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * F.when(
         F.col("toxic") == 1, share[1]).otherwise(share[0]))  # a few thousand rows, whatever the input
-    sample = written(docs.where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "toxic"), "labelled")
+    sample = written(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "toxic"), "labelled")
     found = sample.mapInArrow(_vocabulary, "toxic int, features array<string>")
     counts = found.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
