@@ -105,7 +105,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, changes: np.ndarray, steps: int =
     weights, bias = np.zeros(rows.shape[1], dtype=np.float32), 0.0
     m, v = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-(rows @ weights + bias))) - labels) / len(labels)
+        error = ((1 / (1 + np.exp(-(rows @ weights + np.float32(bias)))) - labels) / len(labels)).astype(np.float32)
         slope = rows.T @ error + RIDGE * weights
         if len(changes):
             slope += COUNTERPART * changes.T @ (changes @ weights) / len(changes)
