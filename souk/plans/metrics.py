@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import metrics as M
+from souk.operators.bean_names import relabel
 from souk.plans.common import table
 
 ALERT_ORIGIN = "2026-03-14 00:00:00"
@@ -13,8 +14,8 @@ STEP_S = 15
 
 
 def relabel_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples with exporter metric names, labels and types."""
-    return M.relabel(table(spark, tables_dir, "metric_samples"))
+    """Samples with metric names, labels and types."""
+    return relabel(table(spark, tables_dir, "metric_samples"))
 
 
 def _last_k(samples: DataFrame) -> int:
