@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from souk.operators import logs as L
 from souk.plans.common import table
 from souk.session import new_work_dir
+from souk.sources.appends import append_new
+from souk.sources.csv_files import csv_log_records
 
 LAKE_TOPICS = ["shop-clear", "client-searches"]
 FAN_OUT_TARGETS = ["requests-audit", "requests-archive"]
@@ -36,16 +38,18 @@ def flag_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.flag_failed(L.decode_values(requests(spark, tables_dir)))
 
 
-def request_batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batches of ten per partition: processed, failed and next offset."""
+def request_batch_outcomes(spark: SparkSession, tables_dir: str, batches_root: str | None = None) -> DataFrame:
+    """Batches of ten per partition: processed, failed and next offset.
+
+    With the same ``batches_root`` a later run goes on from the last committed batch."""
     decoded = L.decode_values(requests(spark, tables_dir))
     failed = (F.col("status") != "ok") | F.coalesce(F.lower("content").contains("error"), F.lit(False))
-    return L.batch_outcomes(decoded, failed, 10)
+    return L.process_batches(decoded, failed, batches_root or new_work_dir(spark, "batches"), 10)
 
 
-def mirror_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allowed topics copied under the 'primary.' prefix."""
-    return L.mirror(log(spark, tables_dir))
+def mirror_topics(spark: SparkSession, tables_dir: str, mirror_root: str | None = None) -> DataFrame:
+    """Allowed topics copied under the 'primary.' prefix; a mirror that exists gets only what it lacks."""
+    return append_new(L.mirror(log(spark, tables_dir)), mirror_root or new_work_dir(spark, "mirror"), L.RECORD)
 
 
 def fan_out_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +95,7 @@ def archive_topics_to_lake(spark: SparkSession, tables_dir: str, lake_root: str
     """Write the chosen topics into a day-partitioned Parquet lake and return
     what the lake holds."""
     root = lake_root or new_work_dir(spark, "lake")
-    L.write_lake(L.lake_rows(log(spark, tables_dir), LAKE_TOPICS), root, 1000)
-    return spark.read.parquet(root).select("topic", "partition", "offset", "key", "value", "timestamp",
-                                           "year", "month", "day")
+    return L.write_lake(L.lake_rows(log(spark, tables_dir), LAKE_TOPICS), root, 1000)
 
 
 def read_lake_days(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -109,3 +111,8 @@ def read_lake_days(spark: SparkSession, tables_dir: str, lake_root: str | None =
 def publish_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted products from the log as search documents."""
     return L.search_documents(log(spark, tables_dir))[0]
+
+
+def csv_people_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person of the delivered CSV files as a JSON record keyed by their id."""
+    return csv_log_records(table(spark, tables_dir, "people_files"), "id", "people")

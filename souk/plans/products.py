@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from souk.operators import products as P
 from souk.plans.common import FEED_NOW_MS, table
 from souk.schemas import PRODUCT_FIELDS
-from souk.sources.product_files import read_products, records_per_file
+from souk.session import new_work_dir
+from souk.sources.appends import append_new, held_rows
+from souk.sources.product_files import read_products, records_per_file, unreadable_files
 
 
 def products(spark: SparkSession, tables_dir: str, now_ms: int = FEED_NOW_MS) -> DataFrame:
@@ -16,9 +18,21 @@ def products(spark: SparkSession, tables_dir: str, now_ms: int = FEED_NOW_MS) ->
     return read_products(table(spark, tables_dir, "product_files"), now_ms)
 
 
-def ingest_product_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every counted feed file, repaired into the product schema."""
-    return products(spark, tables_dir).select(*PRODUCT_FIELDS, "_source_file", "position")
+def ingest_product_files(spark: SparkSession, tables_dir: str, ingest_root: str | None = None) -> DataFrame:
+    """Every record of every counted feed file, repaired into the product schema.
+
+    Writes the tables ``products``, ``quarantine`` (unreadable files and why)
+    and last ``manifest`` under ``ingest_root``.  A file in the manifest is done;
+    a run that was stopped is run again and adds only what is missing."""
+    root = ingest_root or new_work_dir(spark, "ingest")
+    files = table(spark, tables_dir, "product_files")
+    done = held_rows(spark, f"{root}/manifest", manifest(files).schema).select(F.col("original_file").alias("file_name"))
+    new = files.join(done, "file_name", "left_anti")
+    records = read_products(new, FEED_NOW_MS).select(*PRODUCT_FIELDS, "_source_file", "position")
+    ingested = append_new(records, f"{root}/products", ["_source_file", "position"])
+    append_new(unreadable_files(new), f"{root}/quarantine", ["file_name"])
+    append_new(manifest(new), f"{root}/manifest", ["original_file"])
+    return ingested
 
 
 def normalize_product_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,12 +46,15 @@ def normalize_product_timestamps(spark: SparkSession, tables_dir: str) -> DataFr
     return products(spark, tables_dir).select("_source_file", "position", "product_id", "created_at", "updated_at")
 
 
+def manifest(files: DataFrame) -> DataFrame:
+    return records_per_file(files).select(
+        F.col("file_name").alias("original_file"), F.col("records").alias("records_published"), "status",
+        F.lit("shop-raw").alias("topic"), F.lit("json").alias("format"), F.current_timestamp().alias("processed_at"))
+
+
 def product_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per counted file: records published, parse status, topic and time."""
-    files = records_per_file(table(spark, tables_dir, "product_files"))
-    return files.select(F.col("file_name").alias("original_file"), F.col("records").alias("records_published"),
-                        "status", F.lit("shop-raw").alias("topic"), F.lit("json").alias("format"),
-                        F.current_timestamp().alias("processed_at"))
+    return manifest(table(spark, tables_dir, "product_files"))
 
 
 def validate_product_contract(spark: SparkSession, tables_dir: str) -> DataFrame:

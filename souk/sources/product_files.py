@@ -193,3 +193,11 @@ def read_products(files: DataFrame, now_ms: int) -> DataFrame:
     recs = split_records(files)
     return recs.select(*repair_record(F.col("rec"), now_ms),
                        "_source_file", "position", "_arrived_at")
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Counted files that hold neither a JSON object nor an array, with the reason."""
+    reason = F.when(F.trim("body") == "", F.lit("empty")).when(
+        F.try_parse_json("body").isNull(), F.lit("invalid JSON")).otherwise(F.lit("no object or array"))
+    return counted_files(files).where(file_status(F.col("body")) == "invalid").select(
+        "file_name", "arrived_at", reason.alias("reason"), "body")
