@@ -16,6 +16,9 @@ _STRIP_RE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 # Maximal runs of Unicode letters, digits and underscore.
 TOKEN_RE = r"[\p{L}\p{N}_]+"
 
+# Where a token begins or ends.
+_EDGE = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
+
 
 def ustrip(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, newlines too)."""
@@ -39,8 +42,8 @@ def quote_regex(col: Column) -> Column:
 
 
 def whole_word_pattern(col: Column) -> Column:
-    """Case-blind Unicode pattern matching ``col`` between word boundaries."""
-    return F.concat(F.lit("(?iU)\\b"), quote_regex(col), F.lit("\\b"))
+    """Case-blind Unicode pattern matching ``col`` between edges of tokens."""
+    return F.concat(F.lit("(?iU)" + _EDGE), quote_regex(col), F.lit(_EDGE))
 
 
 def substring_pattern(col: Column) -> Column:

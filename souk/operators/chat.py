@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from souk.functions.text import substring_pattern
 from souk.functions.times import parse_iso_utc
 from souk.operators import wordlists as wl
-from souk.operators.scanning import attach_dictionary, censor
+from souk.operators.scanning import attach_candidates, censor
 
 BLOCK_ACTIONS = ("block", "unblock")
 BLOCKED_TEXT = "[BLOCKED]"
@@ -57,17 +57,13 @@ def chat_entries(words: DataFrame) -> DataFrame:
 
 def censor_messages(messages: DataFrame, entries: DataFrame, as_of_seq: bool = False) -> DataFrame:
     """Add ``_censored`` struct(filtered, was_filtered) to each message."""
-    extra = ("valid_from_seq", "valid_to_seq") if as_of_seq else ()
-    df, names = attach_dictionary(messages, entries, "chat", extra_fields=extra)
-    dicts = []
-    for n in names:
-        col = F.col(n)
-        if as_of_seq:
-            s = F.col("seq")
-            col = F.filter(col, lambda e: (e["valid_from_seq"] < s)
-                           & (e["valid_to_seq"].isNull() | (e["valid_to_seq"] >= s)))
-        dicts.append(col)
-    return df.withColumn("_censored", censor(F.col("content"), dicts)).drop(*names)
+    df = attach_candidates(messages, F.array("content"), entries, "_words", inside=True)
+    words = F.col("_words")
+    if as_of_seq:
+        s = F.col("seq")
+        words = F.filter(words, lambda e: (e["valid_from_seq"] < s)
+                         & (e["valid_to_seq"].isNull() | (e["valid_to_seq"] >= s)))
+    return df.withColumn("_censored", censor(F.col("content"), words)).drop("_words")
 
 
 def deliver(judged: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.operators import wordlists as wl
-from souk.operators.scanning import (attach_dictionary, combine, find_in_tags, find_in_text,
+from souk.operators.ordered import running_max_before
+from souk.operators.scanning import (attach_candidates, combine, find_in_tags, find_in_text,
                                      mask_words, summarize)
 from souk.functions.text import preview
 from souk.schemas import PRODUCT_FIELDS
@@ -106,37 +107,48 @@ def interval_entries(updates: DataFrame) -> DataFrame:
                                  extra_fields=("valid_from_ts", "valid_to_ts"))
 
 
+def _with_any_listed(df: DataFrame, entries: DataFrame, as_of: Column | None) -> DataFrame:
+    """Add ``_any_listed``: whether the list held any word at all, now or at the time ``as_of``.
+
+    The second is told from the gaps in which the list was empty: one before
+    the first word, one for each time that it was emptied, and one at the end."""
+    if as_of is None:
+        return df.withColumn("_any_listed", entries.agg(F.count("*") > 0).scalar())
+    spans = entries.select("word", "valid_from_ts", F.coalesce("valid_to_ts", F.lit("9999-12-31").cast("timestamp")).alias("to"))
+    after = running_max_before(spans, ["valid_from_ts", "word"], "to", "before")
+    gap = F.struct(F.col("before").alias("begin"), F.col("valid_from_ts").alias("end"))
+    last = F.struct(F.max("to").alias("begin"), F.lit(None).cast("timestamp").alias("end"))
+    gaps = after.agg(F.array_append(F.collect_list(F.when(
+        F.col("before").isNull() | (F.col("before") < F.col("valid_from_ts")), gap)), last)).scalar()
+    return df.withColumn("_gaps", gaps).withColumn("_any_listed", ~F.exists("_gaps", lambda g: (
+        g["begin"].isNull() | (g["begin"] <= as_of)) & (g["end"].isNull() | (as_of < g["end"])))).drop("_gaps")
+
+
 def scan_products(products: DataFrame, entries: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Add ``desc_scan``, ``tag_scan``, ``verdict_scan`` and ``_list_size``.
+    """Add ``desc_scan``, ``tag_scan``, ``verdict_scan`` and ``_any_listed``.
 
     With ``as_of`` (a timestamp column) each row sees only the words whose
     validity interval holds that time; ``entries`` then carries
     valid_from_ts and valid_to_ts.
     """
-    extra = ("valid_from_ts", "valid_to_ts") if as_of is not None else ()
-    df, names = attach_dictionary(products, entries, "products", extra_fields=extra)
-    dicts = []
-    for n in names:
-        col = F.col(n)
-        if as_of is not None:
-            col = F.filter(col, lambda e: (e["valid_from_ts"] <= as_of)
-                           & (e["valid_to_ts"].isNull() | (as_of < e["valid_to_ts"])))
-        df = df.withColumn(n, col)
-        dicts.append(F.col(n))
-    size = F.size(dicts[0]) if len(dicts) == 1 else sum((F.size(d) for d in dicts), F.lit(0))
-    df = (df.withColumn("_list_size", size)
-          .withColumn("_desc_hits", find_in_text(F.col("description"), dicts))
-          .withColumn("_tag_hits", find_in_tags(F.col("tags"), dicts))
-          .withColumn("desc_scan", summarize(F.col("_desc_hits")))
-          .withColumn("tag_scan", summarize(F.col("_tag_hits")))
-          .withColumn("verdict_scan", combine(F.col("desc_scan"), F.col("tag_scan"))))
-    return df.drop(*names)
+    texts = F.array_append(F.coalesce("tags", F.array().cast("array<string>")), F.col("description"))
+    df = attach_candidates(products, texts, entries, "_words")
+    if as_of is not None:
+        df = df.withColumn("_words", F.filter("_words", lambda e: (e["valid_from_ts"] <= as_of)
+                                              & (e["valid_to_ts"].isNull() | (as_of < e["valid_to_ts"]))))
+    return (_with_any_listed(df, entries, as_of)
+            .withColumn("_desc_hits", find_in_text(F.col("description"), F.col("_words")))
+            .withColumn("_tag_hits", find_in_tags(F.col("tags"), F.col("_words")))
+            .withColumn("desc_scan", summarize(F.col("_desc_hits")))
+            .withColumn("tag_scan", summarize(F.col("_tag_hits")))
+            .withColumn("verdict_scan", combine(F.col("desc_scan"), F.col("tag_scan")))
+            .drop("_words"))
 
 
 def gate_products(scanned: DataFrame) -> DataFrame:
     """Verdict per record: accepted, rejected or error (null description
     against a non-empty list), with the accepted-product fields."""
-    error = F.col("description").isNull() & (F.col("_list_size") > 0)
+    error = F.col("description").isNull() & F.col("_any_listed")
     rejected = F.col("verdict_scan.has_profanity")
     verdict = F.when(error, F.lit("error")).when(rejected, F.lit("rejected")).otherwise(F.lit("accepted"))
     accepted = verdict == "accepted"

@@ -1,16 +1,11 @@
 """Finding, counting and masking list words in text and tags.
 
-The dictionary reaches each row as an array column: the words of a list,
-sorted longest first (ties by insertion rank or by code point), each with a
-precompiled-pattern text.  ``attach_dictionary`` builds that array as one
-row per list and joins it to the data on the list name with a broadcast
-hash join, after checking the list's size.  A list too large for one
-broadcast is split into ordered chunks, each its own broadcast column;
-because chunks are contiguous in the sort order, results of the chunks
-concatenate (finding) or fold one after another (masking) exactly.
-
-Per word, a case-blind ``instr`` on the lower-cased text skips the regular
-expression when the word cannot occur.
+A text is only tested against words that may occur in it.  Every word has an
+anchor, its longest run of letters and digits.  A text can hold the word only
+if the anchor is one of its own tokens (or, for words that count inside others,
+part of a token).  An equi-join of distinct tokens and anchors finds these
+candidates, so the cost of a row does not grow with the list.  The candidates
+reach the row as one array, longest word first, and their patterns decide.
 """
 
 from __future__ import annotations
@@ -18,71 +13,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.text import stars, ustrip
+from souk.functions.text import stars, tokens, ustrip, whole_word_pattern
 
-# Largest number of words placed in one broadcast array.
-MAX_BROADCAST_WORDS = 50_000
+# Anchor of words without letters and digits: they are candidates for every text.
+NO_ANCHOR = ""
 
-DICT_FIELDS = ["word", "rank", "len", "pattern"]
 
+def _anchor(word: Column) -> Column:
+    longest = F.array_max(F.transform(tokens(word), lambda t: F.struct(F.length(t).alias("n"), t.alias("t"))))
+    return F.coalesce(longest["t"], F.lit(NO_ANCHOR))
 
-def dictionary_arrays(entries: DataFrame, list_name: str, chunk_size: int = MAX_BROADCAST_WORDS,
-                      extra_fields: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
-    """One row per chunk: (``_list``, ``_chunk``, ``words`` sorted array).
 
-    ``entries`` has word, rank, len, pattern (plus ``extra_fields``).  Sort
-    order: len descending, rank ascending, word.  Returns the frame and the
-    number of chunks (from a count, so the plan is fixed before it runs).
-    """
-    # The list is small and is read twice (its size decides the chunking);
-    # keep it in memory rather than replaying the edit log.
-    entries = entries.persist()
-    n = entries.count()
-    chunks = max(1, -(-n // chunk_size))
-    fields = DICT_FIELDS + list(extra_fields)
-    ordered = entries.select(
-        F.struct((-F.col("len")).alias("_neg_len"), F.col("rank").alias("_r"), F.col("word").alias("_w"),
-                 *[F.col(f) for f in fields]).alias("e"))
-    if chunks > 1:
-        from souk.operators.ordered import global_row_number
-        ordered = global_row_number(
-            ordered.select("e", F.col("e._neg_len").alias("_a"), F.col("e._r").alias("_b"), F.col("e._w").alias("_c")),
-            ["_a", "_b", "_c"], "_i").withColumn("_chunk", ((F.col("_i") - 1) / chunk_size).cast("int"))
-    else:
-        ordered = ordered.withColumn("_chunk", F.lit(0))
-    arrays = (ordered.groupBy("_chunk")
-              .agg(F.sort_array(F.collect_list("e")).alias("_sorted"))
-              .select(F.lit(list_name).alias("_list"), "_chunk",
-                      F.transform("_sorted", lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("words")))
-    return arrays, chunks
-
-
-def attach_dictionary(df: DataFrame, entries: DataFrame, list_name: str,
-                      chunk_size: int = MAX_BROADCAST_WORDS,
-                      extra_fields: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
-    """Join the list's word arrays to every row; returns (df, column names).
-
-    The arrays are joined with a broadcast hash join on the list name, one
-    join per chunk, each chunk at most ``chunk_size`` words.  An empty list
-    gives one empty array.
-    """
-    arrays, chunks = dictionary_arrays(entries, list_name, chunk_size, extra_fields)
-    fields = DICT_FIELDS + list(extra_fields)
-    out = df.withColumn("_list", F.lit(list_name))
-    names = []
-    for i in range(chunks):
-        name = f"_dict{i}"
-        part = arrays.filter(F.col("_chunk") == i).select("_list", F.col("words").alias(name))
-        out = out.join(F.broadcast(part), "_list", "left")
-        empty = F.array().cast(f"array<struct<{','.join(_field_types(fields, entries))}>>")
-        out = out.withColumn(name, F.coalesce(F.col(name), empty))
-        names.append(name)
-    return out.drop("_list"), names
+def _anchors_inside(vocabulary: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(token, anchor) for every anchor that is part of a token; only parts as long as some anchor are looked up."""
+    lengths = sorted(r["n"] for r in anchors.select(F.length("anchor").alias("n")).distinct().collect())
+    token = F.col("token")
+
+    def parts(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(token) - n + 1), lambda i: F.substring(token, i, n))
 
+    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length(token))
+    return (vocabulary.select("token", F.explode(F.array_distinct(F.flatten(F.transform(fitting, parts)))).alias("anchor"))
+            .join(anchors, "anchor", "left_semi"))
 
-def _field_types(fields: list[str], entries: DataFrame) -> list[str]:
-    types = {f.name: f.dataType.simpleString() for f in entries.schema.fields}
-    return [f"{f}:{types[f]}" for f in fields]
+
+def attach_candidates(df: DataFrame, texts: Column, entries: DataFrame, name: str,
+                      inside: bool = False) -> DataFrame:
+    """Add ``name``: the list words that may occur in the array ``texts``, longest first, then by rank and word.
+
+    ``entries`` has word, rank, len, pattern and any further fields, all of
+    which the array's structs carry.  With ``inside``, words also count within
+    longer ones.  Rows without candidates get an empty array."""
+    entries = entries.withColumn("anchor", _anchor(F.col("word")))
+    own = F.flatten(F.transform(F.coalesce(texts, F.array().cast("array<string>")),
+                                lambda t: F.coalesce(tokens(t), F.array().cast("array<string>"))))
+    keyed = df.withColumn("_texts", F.xxhash64(texts))  # texts that share a hash only share candidates
+    places = keyed.select("_texts", F.explode(F.array_distinct(F.array_append(own, F.lit(NO_ANCHOR)))).alias("token")).distinct()
+    if inside:
+        parts = _anchors_inside(places.select("token").distinct(), entries.select("anchor").distinct())
+        places = places.join(parts, "token").select("_texts", "anchor").distinct()
+    else:
+        places = places.withColumnRenamed("token", "anchor")
+    fields = [c for c in entries.columns if c != "anchor"]
+    entry = F.struct((-F.col("len")).alias("_longest"), F.col("rank").alias("_rank"), F.col("word").alias("_word"), *fields)
+    found = places.join(entries, "anchor").groupBy("_texts").agg(F.sort_array(F.collect_list(entry)).alias(name))
+    types = entries.select(F.array(F.struct(*fields))).schema[0].dataType
+    bare = F.transform(name, lambda e: F.struct(*[e[f].alias(f) for f in fields]))
+    return keyed.join(found, "_texts", "left").drop("_texts").withColumn(
+        name, F.coalesce(bare, F.array().cast(types)))
 
 
 # ------------------------------------------------------------------ finding
@@ -91,34 +69,30 @@ def _hits(text: Column, lowered: Column, e: Column) -> Column:
     return F.when(F.instr(lowered, e["word"]) > 0, F.regexp_count(text, e["pattern"])).otherwise(F.lit(0))
 
 
-def find_in_text(text: Column, dicts: list[Column]) -> Column:
+def find_in_text(text: Column, words: Column) -> Column:
     """Whole-word hits of each word in a text.
 
-    Returns array<struct<word, n>> of words with n > 0, in dictionary order
-    (longest first, then rank); null when the text is null.
+    Returns array<struct<word, n>> of words with n > 0, in the order of
+    ``words``; null when the text is null.
     """
     lowered = F.lower(text)
-    found = [F.filter(F.transform(d, lambda e: F.struct(e["word"].alias("word"),
-                                                         _hits(text, lowered, e).cast("int").alias("n"))),
-                      lambda h: h["n"] > 0) for d in dicts]
-    merged = found[0] if len(found) == 1 else F.concat(*found)
-    return F.when(text.isNotNull(), merged)
+    found = F.transform(words, lambda e: F.struct(e["word"].alias("word"), _hits(text, lowered, e).cast("int").alias("n")))
+    return F.when(text.isNotNull(), F.filter(found, lambda h: h["n"] > 0))
 
 
-def find_in_tags(tags: Column, dicts: list[Column]) -> Column:
+def find_in_tags(tags: Column, words: Column) -> Column:
     """Hits in tags: each tag lower-cased and trimmed (blank tags skipped); a
     tag equal to a word counts 1, otherwise the word's whole-word hits.
 
-    Returns array<struct<word, n>> in tag order, then dictionary order.
+    Returns array<struct<word, n>> in tag order, then in the order of ``words``.
     """
     def per_tag(t: Column) -> Column:
         tag = F.lower(ustrip(t))
-        parts = [F.transform(d, lambda e: F.struct(
+        return F.transform(words, lambda e: F.struct(
             e["word"].alias("word"),
             F.when((tag == "") | tag.isNull(), F.lit(0))
              .when(tag == e["word"], F.lit(1))
-             .otherwise(_hits(tag, tag, e)).cast("int").alias("n"))) for d in dicts]
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
+             .otherwise(_hits(tag, tag, e)).cast("int").alias("n")))
 
     nested = F.transform(F.coalesce(tags, F.array().cast("array<string>")), per_tag)
     return F.filter(F.flatten(nested), lambda h: h["n"] > 0)
@@ -150,16 +124,14 @@ def mask_words(text: Column, words: Column) -> Column:
     """Mask every whole-word, case-blind hit of each word of ``words``, in
     that order, by '*' repeated the word's length, on the text masked so
     far.  Null text stays null."""
-    from souk.functions.text import whole_word_pattern
-
     def step(acc: Column, w: Column) -> Column:
         return F.regexp_replace(acc, whole_word_pattern(w), stars(F.length(w)))
 
     return F.when(text.isNotNull(), F.aggregate(F.coalesce(words, F.array().cast("array<string>")), text, step))
 
 
-def censor(text: Column, dicts: list[Column]) -> Column:
-    """Substring censoring: each word in dictionary order replaces every
+def censor(text: Column, words: Column) -> Column:
+    """Substring censoring: each word in the order of ``words`` replaces every
     case-blind occurrence in the text masked so far by '*' × its length.
 
     Returns struct(filtered, was_filtered); null for null text.
@@ -171,7 +143,5 @@ def censor(text: Column, dicts: list[Column]) -> Column:
         return F.when(hit, F.struct(F.regexp_replace(acc["t"], e["pattern"], stars(e["len"])).alias("t"),
                                     F.lit(True).alias("f"))).otherwise(acc)
 
-    out = init
-    for d in dicts:
-        out = F.aggregate(d, out, step)
+    out = F.aggregate(words, init, step)
     return F.when(text.isNotNull(), F.struct(out["t"].alias("filtered"), out["f"].alias("was_filtered")))

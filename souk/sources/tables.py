@@ -33,13 +33,3 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read into fewer partitions than the session's default
-    parallelism (one large file, one row group) before heavy per-row work;
-    a table already split wider is returned unchanged, without a shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
