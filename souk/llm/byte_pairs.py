@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -33,7 +34,9 @@ REMEMBERED = 600_000
 # Children of a node of the segment tree: the parts of most words fit under one root.
 FAN = 16
 
-_NONE = 1 << 62
+# A pair's value orders by rank, then by position, which has so many bits; a pair without a rank comes after all others.
+POSITION_BITS = 40
+_POSITION, _NONE = (1 << POSITION_BITS) - 1, 1 << 62
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
@@ -41,44 +44,37 @@ def read_ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
 
 
-def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one part: merge the leftmost pair of least rank until no pair has one."""
-    n = len(part)
-    if part in ranks:
-        return [ranks[part]]
-    get = ranks.get
-    # A pair's value orders by rank, then by position; each level has the least of FAN values of the level below.
-    shift = n.bit_length()
-    tree = [[_NONE if (rank := get(part[i:i + 2])) is None else rank << shift | i for i in range(n - 1)]]
-    while len(tree[-1]) > FAN:
-        below = tree[-1]
-        tree.append([min(below[i:i + FAN]) for i in range(0, len(below), FAN)])
-    low, upper, root = tree[0], tree[1:], tree[-1]
+def merge(part: bytes, values: dict[bytes, int]) -> list[int]:
+    """Token ids of one part: merge the leftmost pair of least rank until no pair has one.
+
+    ``values`` holds every token's rank, moved up by ``POSITION_BITS``."""
+    if part in values:
+        return [values[part] >> POSITION_BITS]
+    n, get = len(part), values.get
+    low = [get(part[i:i + 2], _NONE) + i for i in range(n - 1)]
+    # Each level has the least of FAN values of the level below.
+    upper, root = [], low
+    while len(root) > FAN:
+        root = [min(root[i:i + FAN]) for i in range(0, len(root), FAN)]
+        upper.append(root)
     after, before = list(range(1, n + 2)), list(range(-1, n + 1))
-    position = (1 << shift) - 1
-    while (least := min(root)) != _NONE:
-        left = least & position
+    while (least := min(root)) < _NONE:
+        left = least & _POSITION
         gone = after[left]
         end = after[left] = after[gone]
         before[end] = left
-        changed = [left]
         if end < n:
-            rank = get(part[left:after[end]])
-            low[left] = _NONE if rank is None else rank << shift | left
+            low[left] = get(part[left:after[end]], _NONE) + left
             low[gone] = _NONE
-            changed.append(gone)
         else:
             low[left] = _NONE
             if gone < n - 1:
                 low[gone] = _NONE
-                changed.append(gone)
+        first = before[left]
         if left:
-            first = before[left]
-            rank = get(part[first:end])
-            low[first] = _NONE if rank is None else rank << shift | first
-            changed.append(first)
+            low[first] = get(part[first:end], _NONE) + first
         if upper:
-            for i in changed:
+            for i in (left, min(gone, n - 2), max(first, 0)):
                 below = low
                 for level in upper:
                     i //= FAN
@@ -86,7 +82,7 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
                     below = level
     ids, at = [], 0
     while at < n:
-        ids.append(ranks[part[at:after[at]]])
+        ids.append(values[part[at:after[at]]] >> POSITION_BITS)
         at = after[at]
     return ids
 
@@ -95,9 +91,11 @@ class Encoder(dict):
     """Token ids of text parts as 32-bit numbers, remembered without the space before the part."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.split = ranks, regex.compile(pattern)
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.merged = lru_cache(REMEMBERED // 2)(lambda match: np.array(merge(match.encode(), ranks), np.int32).tobytes())
+        self.split = regex.compile(pattern)
+        token_of = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([token_of.get(i) for i in range(max(token_of, default=-1) + 1)], pa.large_binary())
+        values = {token: rank << POSITION_BITS for token, rank in ranks.items()}
+        self.merged = lru_cache(REMEMBERED // 2)(lambda match: array("i", merge(match.encode(), values)).tobytes())
 
     def ids(self, part: str) -> bytes:
         return b"".join(map(self.merged, self.split.findall(part)))
@@ -118,7 +116,10 @@ class Encoder(dict):
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        found = self.tokens.take(pa.array(ids))
+        if found.null_count:
+            raise ValueError("an id stands for no token")
+        return found.buffers()[2].to_pybytes() if len(ids) else b""  # the tokens lie there end to end
 
 
 def _encoder(spark: SparkSession, rank_file: str) -> Callable[[], Encoder]:
