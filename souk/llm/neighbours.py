@@ -22,11 +22,15 @@ from souk.sources.tables import read_table
 # Trees, vectors in a leaf (about), and leaves that a query looks into: more leaves find more of the nearest.
 TREES, LEAF, LEAVES = 8, 700, 72
 
-# Vectors that the trees are fitted on, about, and their greatest depth, which bounds what is broadcast.
-FITTED_VECTORS, DEEPEST = 20_000, 12
+# Vectors that the trees are fitted on, about, and their greatest depth.  Larger tables get larger leaves, not more of
+# them: a query then always looks into the same share of the forest, without which it would lose most of its neighbours.
+FITTED_VECTORS, DEEPEST = 20_000, 6
 
-# Vectors of a leaf that are compared at a time; equal keys beyond that get blocks of their own.
-BLOCK = 1024
+# Queries and vectors of a leaf that are compared together; what a leaf has beyond that gets blocks of its own.
+ASKED_BLOCK, HELD_BLOCK = 1 << 10, 1 << 14
+
+# Inner products that are held at a time.
+SCORES = 1 << 21
 
 
 class Forest:
@@ -97,8 +101,9 @@ def _best(k: int):
             for asking, holding in zip(batch["queries"], batch["members"]):
                 asked, held = asking.values, holding.values
                 queries, members = _matrix(asked.field("vector")), _matrix(held.field("vector"))
-                scores = queries @ members.T
-                near = np.argpartition(-scores, min(k, len(members)) - 1, axis=1)[:, :k]
+                step = max(1, SCORES // len(members))
+                near = np.concatenate([np.argpartition(-(queries[i:i + step] @ members.T), min(k, len(members)) - 1, axis=1)[:, :k]
+                                       for i in range(0, len(queries), step)])
                 rows = np.repeat(np.arange(len(queries)), near.shape[1])
                 near = near.ravel()
                 exact = (queries[rows] * members[near]).sum(axis=1)  # the same sum, whatever the block's shape
@@ -150,15 +155,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, leav
     def leaves_for(embedding: pa.Array) -> pa.Array:
         return _cells([forest.value.search(row, leaves) for row in _matrix(embedding)])
 
-    def packed(table: DataFrame, cells: object, name: str) -> DataFrame:
+    def packed(table: DataFrame, cells: object, name: str, size: int) -> DataFrame:
         """Rows of each leaf in blocks of bounded size."""
         placed = written(table.select("key", F.col("embedding").alias("vector"), F.explode(cells).alias("cell")), name)
-        blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("blocks"))
         return placed.join(blocks, "cell").groupBy("cell", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")).agg(
             F.collect_list(F.struct("key", "vector")).alias(name)).select("cell", name)
 
-    found = packed(points, leaves_for(points["embedding"]), "queries").join(
-        packed(members, leaves_of(members["embedding"]), "members"), "cell").select("queries", "members").mapInArrow(
+    found = packed(points, leaves_for(points["embedding"]), "queries", ASKED_BLOCK).join(
+        packed(members, leaves_of(members["embedding"]), "members", HELD_BLOCK), "cell").select("queries", "members").mapInArrow(
         _best(k + 1), "query long, member long, score double")
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "member")
     best = found.groupBy("query", "member").agg(F.max("score").alias("score")).withColumn(

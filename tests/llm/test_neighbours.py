@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from souk.llm import neighbours
 from souk.llm.neighbours import nearest_neighbours
 
 ROWS = "vec_id long, embedding array<float>, label int"
@@ -27,3 +28,14 @@ def test_neighbours(spark):
         right += len(set(wanted) & set(own.vec_id))
     assert right > 0.9 * len(found)
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_large_tables_keep_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 2)  # as many leaves as a table of a million vectors would ask for
+    vectors = np.random.default_rng(6).normal(size=(3000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], ROWS)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20).toPandas()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    right = sum(len(set(np.argsort(-exact[query])[:20]) & set(own.vec_id)) for query, own in found.groupby("query_id"))
+    assert right > 0.9 * 20 * 150
