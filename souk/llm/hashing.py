@@ -15,6 +15,9 @@ SLICE = 1 << 21
 _RANDOM = np.random.default_rng(20260301)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
+# First and last characters of the scripts written without spaces between words.
+UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+            (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WHITE = np.zeros(256, dtype=bool)
@@ -48,13 +51,35 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def character_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes with wide and no-break spaces as plain ones, and where words begin or end without a space.
+
+    Scripts that put no spaces between words (Chinese, Japanese, Thai, Lao,
+    Tibetan, Burmese, Khmer) have a word for each character."""
+    if not len(data) or data.max() < 128:
+        return data, np.empty(0, np.int64)
+    at = np.flatnonzero((data[:-2] & 0xF0) == 0xE0)
+    code = (data[at].astype(np.int32) & 15) << 12 | (data[at + 1].astype(np.int32) & 63) << 6 | data[at + 2] & 63
+    alone = np.zeros(len(code), dtype=bool)
+    for first, last in UNSPACED:
+        alone |= (code >= first) & (code <= last)
+    rare = np.flatnonzero((data[:-3] == 0xF0) & (data[1:-2] >= 0xA0))  # further Chinese characters, of four bytes
+    wide, tied = at[code == 0x3000], np.flatnonzero((data[:-1] == 0xC2) & (data[1:] == 0xA0))
+    if len(wide) or len(tied):
+        data = data.copy()
+        data[np.concatenate([wide, wide + 1, wide + 2, tied, tied + 1])] = 32
+    return data, np.concatenate([at[alone], at[alone] + 3, rare, rare + 4])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, A-Z in lower case, and the number of words before each text.
 
     A word is a run of bytes other than space, tab, line feed, vertical tab,
-    form feed and carriage return."""
-    apart = np.zeros(len(data) + 1, dtype=bool)  # a text begins here
+    form feed and carriage return.  It also ends at each of ``cuts``."""
+    apart = np.zeros(len(data) + 1, dtype=bool)  # a text or a cut word begins here
     apart[offsets] = True
+    if cuts is not None:
+        apart[cuts] = True
     inside = ~_WHITE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1] | apart[1:-1]

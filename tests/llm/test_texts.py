@@ -113,16 +113,25 @@ def test_repeated_lines(spark):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            if len(words) < 8 or not any(near(words, x) for x in first):
+            if not (words in first if len(words) < 8 else any(near(words, x) for x in first if len(x) >= 8)):
                 kept.append(line)
-            if len(words) >= 8:
-                first.append(words)
+            first.append(words)
         wanted[doc] = "\n".join(kept)
     odd = [(100, None), (101, ""), (102, "\n\n")]
     found = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(table(spark, docs + odd)).collect()}
     assert found == wanted | dict(odd)
 
 
+def test_short_and_unspaced_lines_repeat(spark):
+    thai, chinese, mixed = "ยินดีต้อนรับสู่เว็บไซต์", "本网站使用必要的小型文本文件", "𠀀𠀁 第3章 abc のテスト"
+    docs = [(1, f"Read more\n\n{thai}\n{chinese}\n{mixed}\nx"), (2, f"read  more\n\n \u3000\n{thai}\nRead less\n{mixed}"),
+            (3, chinese.replace("小", "大") + "\n \u3000\n本网站\nx y"), (4, "x\n\n\nx")]
+    found = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(table(spark, docs)).collect()}
+    assert found == {1: docs[0][1], 2: "\n \u3000\nRead less", 3: " \u3000\n本网站\nx y", 4: "\n"}
+    kept = repeated_lines.still_speaking(table(spark, docs).withColumn("n_chars", F.length("text")))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3]
+
+
 def test_byte_pairs_and_token_counts_equal_the_libraries(spark):
     import tiktoken
     from tokenizers import Tokenizer
