@@ -1,14 +1,17 @@
-"""Find licence notices in documents, whatever their case, punctuation and small changes of wording.
+"""Find licence notices and whole licences in documents, whatever their case, punctuation and small changes of wording.
 
-A line, or a run of two or three lines, is compared with licence templates by
-the Dice coefficient of their word pairs.  As the coefficient of two sets is at
-most twice the smaller size over the sum of both, a passage is compared only
-with templates of similar size.
+Passages of any place and length in a text, across lines, are compared with
+licence templates by the Dice coefficient of their word pairs.  A similar
+passage has a fixed share of the template's pairs, so only texts that hold as
+many are searched, and only passages that begin and end with such pairs.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +21,6 @@ from souk.sources.tables import read_table
 
 LEAST_DICE = 0.8
 
-# Lines that a notice may run over.
-LINES = 3
-
 NOTICES = "array<struct<line: int, n_lines: int, license: string, dice: double, notice: string>>"
 
 # Notices by which works state their licence, by SPDX identifier, in the licences' own suggested words.
@@ -47,6 +47,14 @@ TEMPLATES = {
 }
 
 
+def with_full_texts(templates: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The notices and the whole licences of the folder ``license_texts``, whose files are named by SPDX identifier."""
+    out = {name: list(texts) for name, texts in templates.items()}
+    for file in sorted(files("souk.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        out.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return out
+
+
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 
 
@@ -55,49 +63,86 @@ def word_pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(["", *words], [*words, ""])) if words else set()
 
 
+class Template:
+    """One template: its word pairs, and how many of them a similar passage has at least."""
+
+    def __init__(self, name: str, text: str, least: float):
+        words = _WORD.findall(text.lower())
+        self.name, self.least, self.pairs = name, least, word_pairs(words)
+        self.first, self.last = words[0], words[-1]
+        self.inner = {pair for pair in self.pairs if all(pair)}
+        # Both sets share least / (2 - least) of the template at least; two of its pairs are its beginning and end.
+        self.needed = max(1, math.ceil(least / (2 - least) * len(self.pairs) - 1e-9) - 2)
+        self.largest = (2 / least - 1) * len(self.pairs)
+
+    def passages(self, words: list[str]) -> list[tuple[float, int, int, int]]:
+        """Dice coefficient, first word, end and shared pairs of similar passages that do not overlap, the best first."""
+        hits = [i for i, pair in enumerate(zip(words, words[1:])) if pair in self.inner]
+        at = set(hits)
+        # A passage gains by every pair of the template next to it, so the best ones begin and end where runs of them do.
+        begins = [i for i in hits if i - 1 not in at or words[i] == self.first]
+        ends = [i + 2 for i in hits if i + 1 not in at or words[i + 1] == self.last]
+        found = []
+        for begin in begins:
+            # Pairs can repeat, but a passage of more than twice the words that its size allows is no notice.
+            limit = begin + int(2 * self.largest)
+            if bisect_left(hits, limit) - bisect_left(hits, begin) < self.needed:
+                continue
+            held, upto = {("", words[begin])}, begin
+            shared = int(("", words[begin]) in self.pairs)
+            best = None
+            for end in ends[bisect_left(ends, begin + 2):]:
+                if end > limit or len(held) > self.largest:
+                    break
+                new = set(zip(words[upto:end - 1], words[upto + 1:end])) - held
+                held |= new
+                shared += len(new & self.inner)
+                upto = end - 1
+                both = shared + ((words[end - 1], "") in self.pairs)
+                dice = 2 * both / (len(held) + 1 + len(self.pairs))
+                if dice >= self.least and (best is None or dice > best[0]):
+                    best = dice, begin, end, both
+            if best:
+                found.append(best)
+        return apart(sorted(found, key=lambda x: (-x[0], x[1])))
+
+
+def apart(passages: list[tuple]) -> list[tuple]:
+    """Passages, by their second and third value, without those that overlap an earlier one of the list."""
+    begins: list[int] = []
+    kept: list[tuple] = []
+    for passage in passages:
+        i = bisect_left(begins, passage[1])
+        if (i == 0 or kept[i - 1][2] <= passage[1]) and (i == len(kept) or passage[2] <= begins[i]):
+            begins.insert(i, passage[1])
+            kept.insert(i, passage)
+    return kept
+
+
 class Templates:
     """Licence templates by their word pairs."""
 
     def __init__(self, templates: dict[str, list[str]], least: float):
-        self.least = least
-        self.held = [(name, word_pairs(_WORD.findall(text.lower()))) for name, texts in templates.items() for text in texts]
-        # Pairs can repeat, but a passage of more than twice the words that its size allows is no notice.
-        self.longest = 2 * max((len(pairs) for _, pairs in self.held), default=0) * (2 - least) / least
-        self.words = {w for _, pairs in self.held for pair in pairs for w in pair if w}
-
-    def best(self, pairs: set[tuple[str, str]]) -> tuple[float, str] | None:
-        """Dice coefficient and name of the most similar template, if it is similar enough."""
-        found = None
-        for name, template in self.held:
-            both = len(pairs) + len(template)
-            if 2 * min(len(pairs), len(template)) >= self.least * both:
-                dice = 2 * len(pairs & template) / both
-                if dice >= self.least and (found is None or dice > found[0]):
-                    found = dice, name
-        return found
+        self.held = [Template(name, text, least) for name, texts in templates.items() for text in texts]
 
     def notices(self, text: str) -> list[dict]:
-        """Notices in a text, best first where passages overlap, then in order."""
-        lines = text.split("\n")
-        words = [_WORD.findall(line.lower()) for line in lines]
-        known = [sum(map(self.words.__contains__, own)) for own in words]
-        # Similar passages have this share of their pairs, and so nearly of their words, from a template.
-        share = self.least / (2 - self.least)
-        found = []
-        for i, own in enumerate(words):
-            for n in range(1, min(LINES, len(lines) - i) + 1):
-                if not own or not words[i + n - 1] or sum(map(len, words[i:i + n])) > self.longest:
-                    continue
-                if sum(known[i:i + n]) + 1 >= share * sum(map(len, words[i:i + n])):
-                    if hit := self.best(word_pairs(sum(words[i:i + n], []))):
-                        found.append((-hit[0], n, i, hit[1]))
-        taken: set[int] = set()
+        """Notices in a text, in order; where passages overlap, the one that shares most with its template."""
+        words = _WORD.findall(text.lower())
+        pairs = set(zip(words, words[1:]))
+        likely = [t for t in self.held if len(pairs) >= t.needed and len(t.inner & pairs) >= t.needed]
+        if not likely:
+            return []
+        spans = [(m.start(), m.end(), w) for m in _WORD.finditer(text) for w in _WORD.findall(m[0].lower())]
+        words = [w for _, _, w in spans]
+        found = [(*passage, t.name) for t in likely for passage in t.passages(words)]
         out = []
-        for dice, n, i, name in sorted(found):
-            if taken.isdisjoint(range(i, i + n)):
-                taken.update(range(i, i + n))
-                out.append({"line": i, "n_lines": n, "license": name, "dice": -dice, "notice": "\n".join(lines[i:i + n])})
-        return sorted(out, key=lambda x: x["line"])
+        for dice, begin, end, _, name in apart(sorted(found, key=lambda x: (-x[3], -x[0], x[1]))):
+            a, b = spans[begin][0], spans[end - 1][1]
+            while b < len(text) and not text[b].isspace() and not text[b].isalnum():  # closing punctuation
+                b += 1
+            out.append({"line": text.count("\n", 0, a), "n_lines": text.count("\n", a, b) + 1, "license": name, "dice": dice,
+                        "notice": text[a:b]})
+        return out
 
 
 def license_notices(text: Column, templates: dict[str, list[str]] | None = None, least: float = LEAST_DICE) -> Column:
@@ -109,7 +154,7 @@ def license_notices(text: Column, templates: dict[str, list[str]] | None = None,
     @F.arrow_udf(NOTICES)
     def find(texts: pa.Array) -> pa.Array:
         if not held:
-            held.append(Templates(templates or TEMPLATES, least))
+            held.append(Templates(templates or with_full_texts(TEMPLATES), least))
         return pa.array([held[0].notices(t.as_py() or "") for t in texts], pa.list_(pa.struct([
             ("line", pa.int32()), ("n_lines", pa.int32()), ("license", pa.string()), ("dice", pa.float64()),
             ("notice", pa.string())])))

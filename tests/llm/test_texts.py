@@ -187,6 +187,20 @@ def test_licenses():
     assert find("This work is licensed under the GNU\nGeneral Public License, version 3.")[0]["n_lines"] == 2
 
 
+def test_licenses_within_longer_text():
+    templates = licenses.with_full_texts(licenses.TEMPLATES)
+    find = licenses.Templates(templates, licenses.LEAST_DICE).notices
+    named = lambda text: [(x["license"], x["line"], x["n_lines"]) for x in find(text)]
+    assert find("Copyright 2024 Foo. All rights reserved. Read on.")[0]["notice"] == "All rights reserved."
+    assert named("This tool is small.\nIt is fast, and released under the MIT License. Have fun with it.") == [("MIT", 1, 1)]
+    wrapped = templates["BSD-3-Clause"][1].replace(" ", "\n# ")
+    assert named("x\n" + wrapped) == [("BSD-3-Clause", 1, wrapped.count("\n") + 1)]
+    assert named(" ".join(templates["MIT"][-1].split("\n\n")[0].split())) == [("MIT", 0, 1)]
+    for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"):
+        found = find("Some words before. " + " ".join(templates[name][-1].split()) + " And some after.")
+        assert [x["license"] for x in found] == [name] and found[0]["dice"] > 0.99
+
+
 def test_chat_format_reads_back(spark):
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "a\n<\\\\|", "", None, "<|im_next|>", "plain"]
     turns = [(1, i, role, t) for i, (role, t) in enumerate(zip(["system", "user", "user", "assistant", "assistant", None, "a\nb"], said))]
