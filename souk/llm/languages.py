@@ -151,8 +151,12 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel)
 
 
 def in_a_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language: null texts and texts without a letter."""
+    """``docs`` without those in no language: null texts and texts without a letter.
+
+    Without any label there is no model to ask, so the letters alone decide."""
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.withColumn("__found", predicted_language(docs.sparkSession, docs["text"], model)).where(
         F.col("__found.lang_pred") != UNKNOWN).drop("__found")
 

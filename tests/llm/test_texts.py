@@ -165,6 +165,11 @@ def test_languages(spark, sf001):
     assert languages.fit_languages(docs.limit(0)).predict("some text") == ("und", 0.0)
 
 
+def test_texts_without_labels_are_in_a_language(spark):
+    docs = table(spark, [(1, "some text"), (2, None), (3, "12 ²!"), (4, "ж")]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in languages.in_a_language(docs).collect()) == [1, 4]
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     draw = random.Random(2)
     rows = []
