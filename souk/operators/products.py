@@ -10,11 +10,11 @@ record's arrival, using the words' validity intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators import wordlists as wl
-from souk.operators.ordered import running_max_before
+from souk.operators.ordered import row_number_within, running_max_before
 from souk.operators.scanning import (attach_candidates, combine, find_in_tags, find_in_text,
                                      mask_words, summarize)
 from souk.functions.text import preview
@@ -39,10 +39,6 @@ def validate(products: DataFrame) -> DataFrame:
     return products.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def arrival_order() -> list[Column]:
-    return [F.col("_arrived_at"), F.col("_source_file"), F.col("position")]
-
-
 def keyed_log(products: DataFrame, partitions: int = 3) -> DataFrame:
     """JSON values keyed by product id over ``partitions`` log partitions.
 
@@ -55,8 +51,8 @@ def keyed_log(products: DataFrame, partitions: int = 3) -> DataFrame:
         F.col("product_id").alias("key"), value.alias("value"),
         F.pmod(F.hash(F.col("product_id")), F.lit(partitions)).cast("int").alias("partition"),
         "_source_file", "position", "_arrived_at")
-    w = Window.partitionBy("partition").orderBy(*arrival_order())
-    return keyed.withColumn("offset", (F.row_number().over(w) - 1).cast("long"))
+    numbered = row_number_within(keyed, ["_arrived_at", "_source_file", "position"], "offset", group=["partition"])
+    return numbered.withColumn("offset", F.col("offset") - 1).select(*keyed.columns, "offset")
 
 
 def latest_versions(products: DataFrame) -> DataFrame:
