@@ -14,6 +14,9 @@ _HELD: dict[str, object] = {}
 # Bytes of text that are looked at together.
 BATCH_BYTES = 1 << 22
 
+# Bytes that a worker remembers results in, and characters of the longest text that it remembers one for.
+REMEMBERED_BYTES, LONGEST_REMEMBERED = 1 << 26, 100
+
 
 def held(key: str, make: Callable[[], Held]) -> Held:
     """What ``make`` returned for this key before, in this worker, which runs one task after the other.
@@ -25,6 +28,23 @@ def held(key: str, make: Callable[[], Held]) -> Held:
     return _HELD[key]
 
 
+class Remembered(dict):
+    """What ``make`` gives for short texts that return often; forgotten when it takes more than ``limit`` bytes."""
+
+    def __init__(self, make: Callable[[str], bytes], limit: int = REMEMBERED_BYTES):
+        self.make, self.limit, self.held = make, limit, 0
+
+    def __missing__(self, text: str) -> bytes:
+        value = self.make(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            self.held += len(text) + len(value) + 200  # about what a dictionary needs for two objects
+            if self.held > self.limit:
+                self.clear()
+                self.held = 0
+            self[text] = value
+        return value
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``BATCH_BYTES`` of text, or of one row if that is longer."""
     for batch in batches:
