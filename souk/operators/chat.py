@@ -99,7 +99,8 @@ def block_state_as_of(messages: DataFrame, events: DataFrame) -> DataFrame:
     msg = messages.select(*messages.columns, F.col("receiver").alias("_r"), F.col("sender").alias("_s"),
                           F.col("seq").alias("_seq"), F.lit(None).cast("boolean").alias("_act"),
                           F.lit(True).alias("_is_msg"))
-    w = Window.partitionBy("_r", "_s").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    # An event with the message's own seq comes after it.
+    w = Window.partitionBy("_r", "_s").orderBy("_seq", F.desc("_is_msg")).rowsBetween(Window.unboundedPreceding, -1)
     return (msg.unionByName(ev, allowMissingColumns=True)
             .withColumn("_blocked", F.coalesce(F.last("_act", ignorenulls=True).over(w), F.lit(False)))
             .filter(F.col("_is_msg"))
@@ -114,6 +115,21 @@ def moderate_as_of(messages: DataFrame, events: DataFrame, updates: DataFrame) -
     return deliver(censor_messages(judged, entries, as_of_seq=True))
 
 
+def moderate_with_histories(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """The same from what is remembered of each pair of users and of each word, instead of from all events.
+
+    ``blocks(user_id, blocked_user_id, changes)`` and ``words(word, changes)``
+    hold the changes by seq."""
+    before = F.filter("changes", lambda change: change["seq"] < F.col("seq"))
+    judged = messages.join(blocks, (F.col("receiver") == F.col("user_id")) & (F.col("sender") == F.col("blocked_user_id")), "left") \
+        .withColumn("_blocked", F.coalesce(F.try_element_at(before, F.lit(-1))["active"], F.lit(False))).select(*messages.columns, "_blocked")
+    edits = words.select("word", F.explode("changes").alias("change")).select(
+        F.lit(wl.CHAT.name).alias("list_name"), "word", F.col("change.seq").alias("seq"), F.lit(None).cast("string").alias("timestamp"),
+        F.when(F.col("change.active"), wl.CHAT.add).otherwise(wl.CHAT.remove).alias("action"))
+    entries = chat_entries(wl.list_intervals(edits, wl.CHAT).select("word", "valid_from_seq", "valid_to_seq"))
+    return deliver(censor_messages(judged, entries, as_of_seq=True))
+
+
 def daily_stats(delivered: DataFrame) -> DataFrame:
     day = F.to_date(parse_iso_utc("timestamp"))
     return (delivered.groupBy(day.alias("day"), "receiver")

@@ -24,35 +24,39 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def series_on_grid(samples: DataFrame, origin: str, step_s: int, lookback_s: int, last: Column) -> DataFrame:
-    """Latest non-NaN value per (instance, grid index) over the lookback."""
+def series_on_grid(samples: DataFrame, origin: str, step_s: int, lookback_s: int, first: int, last: int) -> DataFrame:
+    """Latest non-NaN value per (instance, grid index from ``first`` to ``last``) over the lookback."""
     o = _micros(F.lit(origin).cast("timestamp"))
     step = step_s * 1_000_000
     ts = _micros(F.col("ts"))
-    k_lo = F.greatest(F.ceil((ts - o) / F.lit(step)), F.lit(0)).cast("long")
-    k_hi = F.least(F.floor((ts + lookback_s * 1_000_000 - 1 - o) / F.lit(step)), last).cast("long")
+    k_lo = F.greatest(F.ceil((ts - o) / F.lit(step)), F.lit(first)).cast("long")
+    k_hi = F.least(F.floor((ts + lookback_s * 1_000_000 - 1 - o) / F.lit(step)), F.lit(last)).cast("long")
     rows = (samples.filter(~F.isnan("value") & F.col("value").isNotNull())
             .withColumn("_lo", k_lo).withColumn("_hi", k_hi).filter(F.col("_lo") <= F.col("_hi"))
             .withColumn("k", F.explode(F.sequence("_lo", "_hi"))))
     return rows.groupBy("instance", "k").agg(F.max_by("value", "ts").alias("value"))
 
 
-def alert_runs(samples: DataFrame, bean: str, origin: str, last_k: int, step_s: int = 15,
-               lookback_s: int = 300, hold_s: int = 60, alertname: str = "KafkaUnderReplicatedPartitions") -> DataFrame:
-    """Runs of grid points where the summed gauge is above zero; one row per
-    run that lasts at least ``hold_s``."""
-    series = series_on_grid(samples.filter(F.col("bean") == bean), origin, step_s, lookback_s, F.lit(last_k))
-    sums = series.groupBy("k").agg(F.sum("value").alias("v")).filter(F.col("v") > 0)
-    numbered = global_row_number(sums, ["k"], "_rn")
-    runs = (numbered.groupBy((F.col("k") - F.col("_rn")).alias("_island"))
-            .agg(F.min("k").alias("k0"), F.max("k").alias("k1"), F.max("v").alias("max_value")))
+def holding_points(samples: DataFrame, bean: str, origin: str, first_k: int, last_k: int, step_s: int = 15,
+                   lookback_s: int = 300) -> DataFrame:
+    """Grid indexes at which the summed gauge is above zero, and the sum."""
+    series = series_on_grid(samples.filter(F.col("bean") == bean), origin, step_s, lookback_s, first_k, last_k)
+    return series.groupBy("k").agg(F.sum("value").alias("v")).filter(F.col("v") > 0)
+
+
+def runs(points: DataFrame, origin: str, last_k: int, step_s: int = 15, hold_s: int = 60,
+         alertname: str = "KafkaUnderReplicatedPartitions") -> DataFrame:
+    """Runs of neighbouring ``holding_points``; one row per run that lasts at least ``hold_s``."""
+    numbered = global_row_number(points, ["k"], "_rn")
+    islands = (numbered.groupBy((F.col("k") - F.col("_rn")).alias("_island"))
+               .agg(F.min("k").alias("k0"), F.max("k").alias("k1"), F.max("v").alias("max_value")))
     hold_steps = -(-hold_s // step_s)
     o = F.lit(origin).cast("timestamp")
 
     def at(k: Column) -> Column:
         return F.timestamp_micros(_micros(o) + k * (step_s * 1_000_000))
 
-    fired = runs.filter(F.col("k1") >= F.col("k0") + hold_steps)
+    fired = islands.filter(F.col("k1") >= F.col("k0") + hold_steps)
     return fired.select(
         F.lit(alertname).alias("alertname"), at(F.col("k0")).alias("active_at"),
         at(F.col("k0") + hold_steps).alias("fired_at"),
@@ -60,6 +64,12 @@ def alert_runs(samples: DataFrame, bean: str, origin: str, last_k: int, step_s:
         F.col("max_value").cast("double").alias("max_value"))
 
 
+def alert_runs(samples: DataFrame, bean: str, origin: str, last_k: int, step_s: int = 15,
+               lookback_s: int = 300, hold_s: int = 60) -> DataFrame:
+    """Alerts of the rule over all samples."""
+    return runs(holding_points(samples, bean, origin, 0, last_k, step_s, lookback_s), origin, last_k, step_s, hold_s)
+
+
 def notifications(alerts: DataFrame, last_eval: Column, group_wait_s: int = 10,
                   repeat_s: int = 3600) -> DataFrame:
     """Firing notices after the group wait and then every ``repeat_s`` while

@@ -60,8 +60,8 @@ def latest_versions(products: DataFrame) -> DataFrame:
     later file arrival, then larger position.  A max_by aggregate, so it
     combines map-side and a hot product id does not stall one task."""
     rank = F.struct(F.col("updated_at").isNotNull().alias("_has"), F.col("updated_at").alias("_u"),
-                    F.col("_arrived_at").alias("_a"), F.col("_source_file").alias("_f"),
-                    F.col("position").alias("_p"))
+                    F.col("_arrived_at").alias("_a"), F.col("position").alias("_p"),
+                    F.col("_source_file").alias("_f"))
     cols = PRODUCT_FIELDS + ["_source_file", "position", "_arrived_at"]
     rec = F.struct(*[F.col(c) for c in cols])
     return (products.filter(F.col("product_id").isNotNull())
