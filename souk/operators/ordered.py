@@ -105,5 +105,18 @@ def previous_within(df: DataFrame, order: list[str], value: str, name: str,
             .drop(_PART, "_b"))
 
 
+def last_known(df: DataFrame, order: list[str], value: str, name: str, group: list[str] | None = None) -> DataFrame:
+    """The latest non-null ``value`` at or before each row in the order within ``group``: an as-of join.
+
+    Put the rows that carry a value and those that ask into one table."""
+    group = list(group or [])
+    ranged = _ranged(df, group, order)
+    carried = F.when(F.col(value).isNotNull(), F.struct(*order))
+    lasts = ranged.groupBy(_PART, *group).agg(F.max_by(F.col(value), carried).alias("_l"))
+    before = lasts.select(_PART, *group, F.last("_l", ignorenulls=True).over(_over_parts(group)).alias("_b"))
+    local = F.last(value, ignorenulls=True).over(_local(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _attach(ranged, before, group).withColumn(name, F.coalesce(local, F.col("_b"))).drop(_PART, "_b")
+
+
 def _greatest_nullable(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.greatest(a, b))

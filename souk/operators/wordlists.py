@@ -16,8 +16,10 @@ outcome views need the previous verb of each edit and use a window per key.
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,16 +105,35 @@ def timed_entries(updates: DataFrame, wl: WordList) -> DataFrame:
     At a given time only edits made until then count; of these, the greatest
     seq decides whether a word is listed, and the first add since its last
     removal is its rank.  Edits without a readable time never count."""
-    edits = counted_edits(updates, wl).withColumn("_at", parse_iso_utc("timestamp")).filter("_at is not null")
-    seen = Window.partitionBy("key").orderBy("_at")
-    removed = F.max(F.when(~F.col("is_add"), F.col("seq"))).over(seen)
-    adds = F.collect_set(F.when(F.col("is_add"), F.col("seq"))).over(seen)
-    states = (edits.withColumn("_removed", removed).withColumn("_adds", adds)
-              .withColumn("rank", F.array_min(F.filter("_adds", lambda s: F.col("_removed").isNull() | (s > F.col("_removed")))))
-              .select("key", "_at", "rank").distinct())
-    return (states.withColumn("valid_to_ts", F.lead("_at").over(Window.partitionBy("key").orderBy("_at")))
-            .filter("rank is not null")
-            .select(F.col("key").alias("word"), "rank", F.col("_at").alias("valid_from_ts"), "valid_to_ts"))
+    edits = counted_edits(updates, wl).withColumn("at", parse_iso_utc("timestamp")).filter("at is not null")
+    states = edits.select("key", F.unix_micros("at").alias("at"), "seq", "is_add").groupBy("key").applyInPandas(
+        _listed_spans, "word string, rank long, begins long, ends long")
+    return states.select("word", "rank", F.timestamp_micros("begins").alias("valid_from_ts"), F.timestamp_micros("ends").alias("valid_to_ts"))
+
+
+def _listed_spans(edits: pd.DataFrame) -> pd.DataFrame:
+    """Fold one word's edits once, in the order of their times.
+
+    A removal ends all adds before it, so only later ones wait in the heap, the first on top."""
+    edits = edits.sort_values(["at", "seq"])
+    adds, removed, spans = [], -1, []
+    at, seq, is_add = (edits[c].tolist() for c in ("at", "seq", "is_add"))
+    for i, now in enumerate(at):
+        if is_add[i]:
+            heapq.heappush(adds, seq[i])
+        else:
+            removed = max(removed, seq[i])
+        while adds and adds[0] < removed:
+            heapq.heappop(adds)
+        if i + 1 < len(at) and at[i + 1] == now:
+            continue
+        rank = adds[0] if adds else None
+        if spans and spans[-1][2] is None and spans[-1][0] != rank:
+            spans[-1][2] = now
+        if rank is not None and not (spans and spans[-1][2] is None):
+            spans.append([rank, now, None])
+    return pd.DataFrame({"word": edits["key"].iloc[0], "rank": [s[0] for s in spans], "begins": [s[1] for s in spans],
+                         "ends": pd.array([s[2] for s in spans], "Int64")})
 
 
 def plan_edits(updates: DataFrame, wl: WordList = PRODUCTS) -> DataFrame:

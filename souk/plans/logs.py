@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import logs as L
+from souk.operators.lake import compact_lake, lake_table, write_lake
 from souk.plans.common import table
 from souk.session import new_work_dir
 from souk.sources.appends import append_new
@@ -95,7 +96,16 @@ def archive_topics_to_lake(spark: SparkSession, tables_dir: str, lake_root: str
     """Write the chosen topics into a day-partitioned Parquet lake and return
     what the lake holds."""
     root = lake_root or new_work_dir(spark, "lake")
-    return L.write_lake(L.lake_rows(log(spark, tables_dir), LAKE_TOPICS), root, 1000)
+    return write_lake(L.lake_rows(log(spark, tables_dir), LAKE_TOPICS), root, 1000)
+
+
+def compact_lake_files(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Archive the lake, then merge each day's many small files into few large ones.
+
+    Each topic's day is replaced as a whole.  Returns its records and its files before and after."""
+    root = lake_root or new_work_dir(spark, "lake")
+    rows = archive_topics_to_lake(spark, tables_dir, root)
+    return compact_lake(lake_table(spark, root, rows.schema), 100_000)
 
 
 def read_lake_days(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:

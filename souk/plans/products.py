@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from souk.operators import products as P
 from souk.plans.common import FEED_NOW_MS, table
 from souk.schemas import PRODUCT_FIELDS
-from souk.session import new_work_dir
+from souk.session import new_work_dir, written
 from souk.sources.appends import append_new, held_rows
+from souk.sources.versions import KeyedTable
 from souk.sources.product_files import read_products, records_per_file, unreadable_files
 
 
@@ -68,9 +69,16 @@ def keyed_product_log(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                            "_source_file", "position")
 
 
-def upsert_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest version of each product id."""
-    return P.latest_versions(products(spark, tables_dir)).drop("_arrived_at")
+def upsert_product_catalogue(spark: SparkSession, tables_dir: str, catalogue_root: str | None = None) -> DataFrame:
+    """Latest version of each product id, merged into the catalogue at ``catalogue_root``.
+
+    Only the hash buckets of the delivered products are rewritten.  Products that
+    these files do not name stay; files that come again, or late, change nothing
+    that a later version decides."""
+    new = written(P.latest_versions(products(spark, tables_dir)), "latest-products")
+    catalogue = KeyedTable(spark, catalogue_root or new_work_dir(spark, "catalogue"), new.schema, "product_id")
+    catalogue.merge(new, P.latest_versions)
+    return catalogue.read().drop("_arrived_at")
 
 
 def product_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
@@ -22,6 +22,12 @@ from souk.sources.appends import held_rows
 VERSION = StructType().add("version", "long").add("folders", MapType(StringType(), ArrayType(StringType())))
 
 
+def _part_of_file() -> Column:
+    """The folders between a run's and the file, such as ``topic=a/day=3``."""
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(file, "/rows/run=[0-9a-f]+/(.*)/[^/]*$", 1)
+
+
 class VersionedTable:
     """The table under ``root``, with a folder level for each of the columns ``parts``.
 
@@ -43,6 +49,16 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._reader().parquet(*paths).select(self.schema.names)
 
+    def files(self) -> DataFrame:
+        """Every data file that counts: its ``part`` as a path and by column, and its ``records``."""
+        folders = self.current()[1]
+        paths = [f"{self.root}/rows/run={run}/{part}" for part, runs in folders.items() for run in runs]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).select(
+                F.lit("").alias("part"), *self.parts, F.lit(0).cast("long").alias("records"))
+        return self._reader().parquet(*paths).groupBy(_part_of_file().alias("part"), *self.parts, F.col("_metadata.file_path").alias("file")) \
+            .agg(F.count("*").alias("records")).drop("file")
+
     def _reader(self):
         schema = StructType([*self.schema.fields, *StructType().add("run", "string").fields])
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows")
@@ -57,13 +73,14 @@ class VersionedTable:
         run = uuid.uuid4().hex
         path = f"{self.root}/rows/run={run}"
         rows.select(self.schema.names).write.partitionBy(*self.parts).option("maxRecordsPerFile", max_records_per_file).parquet(path)
-        file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        written = self._reader().parquet(path).select(F.regexp_extract(file, f"run={run}/(.*)/[^/]*$", 1).alias("part")).distinct().collect()
+        written = self._reader().parquet(path).select(_part_of_file().alias("part")).distinct().collect()
         now = {part: runs for part, runs in folders.items() if part not in replaced}
         for row in written:
             now[row["part"]] = [*now.get(row["part"], []), run]
-        self.spark.createDataFrame([(last + 1 if version is None else version, now)], VERSION).coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/versions")
+        self._publish(last + 1 if version is None else version, now)
+
+    def _publish(self, version: int, folders: dict[str, list[str]]) -> None:
+        self.spark.createDataFrame([(version, folders)], VERSION).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
 
 
 class KeyedTable:

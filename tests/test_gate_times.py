@@ -26,6 +26,15 @@ def test_a_late_edit_counts_once(spark):
     assert listed(spark, edits[:2], "2026-02-25") == 0
 
 
+def test_many_edits_of_one_word(spark):
+    """Adds and removals of one word whose times and numbers run in different orders."""
+    day = [f"2026-02-{1 + i // 4000:02}T{i // 3600 % 24:02}:{i // 60 % 60:02}:{i % 60:02}Z" for i in range(100_000)]
+    edits = [(i * 7 % 100_003, "REMOVE" if i % 5 == 0 else "ADD", day[i]) for i in range(100_000)]
+    at = "2026-02-20T12:00:00Z"
+    known = [(seq, action) for seq, action, time in edits if time <= at]
+    assert listed(spark, edits, at) == (max(known)[1] == "ADD")
+
+
 def test_outsized_numbers_stop_no_job(spark):
     bodies = ['{"stock": 99999999999, "created_at": 1e30, "price": "12.5d"}',
               '{"stock": "7", "created_at": "99999999999999999999999", "price": "12.5"}']
