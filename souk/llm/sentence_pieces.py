@@ -5,7 +5,8 @@ compiled character map knows is replaced, extra spaces go if the model says so,
 and the others become ``▁``.  Every byte of the result keeps where its source
 begins, so a piece's place in the normalised text gives its place in the text.
 Pieces are then merged, the best score first.  Characters outside the
-vocabulary become one piece for each of their bytes.
+vocabulary become one piece for each of their bytes.  Most words of a batch are
+known from earlier ones; the new ones are merged together, a step of each at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import heapq
 import os
 import re
 import struct
+import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,10 @@ SPACE = "▁"
 _SPACE = np.frombuffer(SPACE.encode(), np.uint8)
 
 # A long text is normalised in spans of so many characters, cut before a space between two words.
-SPAN = 1 << 20
+SPAN = 1 << 18
+
+# Bytes of texts whose new words are merged together, and letters of the longest of these words.
+BATCH_BYTES, TOGETHER = 1 << 20, 40
 _CUT = re.compile(r"(?<=\w) (?=\w)")
 
 # Kinds of pieces in a model file.
@@ -161,6 +166,59 @@ class Normalizer:
         return data.tobytes().decode(), np.append(source, end)
 
 
+class WordMerger:
+    """Merges many words at once, by a table of all pairs of pieces that make a third."""
+
+    # Sorts after all pairs that make a piece, and after all places of a word's pairs.
+    NONE = (1 << 30) - 1
+
+    def __init__(self, ids: dict[str, int], order: dict[str, float]):
+        """``order``: pairs with the least number are joined first, and the leftmost of those."""
+        self.letters = np.full(sys.maxunicode + 1, -1, np.int64)
+        self.letters[[ord(text) for text in ids if len(text) == 1]] = [i for text, i in ids.items() if len(text) == 1]
+        ranks = {number: rank for rank, number in enumerate(sorted(set(order.values())))}
+        joins = sorted((ids[text[:i]] << 32 | ids[text[i:]], ranks[order[text]], joined) for text, joined in ids.items()
+                       for i in range(1, len(text)) if text[:i] in ids and text[i:] in ids)
+        self.pairs, self.ranks, self.joined = np.array([*joins, (self.NONE << 32, self.NONE, 0)], np.int64).T.copy()
+
+    def merged(self, words: list[str]) -> list[bytes | None]:
+        """Piece ids of each word as 32-bit numbers; None if a letter is outside the vocabulary."""
+        if not words:
+            return []
+        ids = self.letters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        bounds = np.cumsum([0, *map(len, words)])
+        begins, end = bounds[:-1], len(ids)
+        known = np.minimum.reduceat(ids, begins) >= 0
+        # Neighbours of each piece, which stands at its first letter; before and after a word is ``end``, which joins with nothing.
+        ids = np.append(ids, self.NONE)
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        after[bounds[1:] - 1] = before[begins] = end
+
+        def look_up(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pair = ids[left] << 32 | ids[after[left]]
+            at = np.searchsorted(self.pairs, pair)
+            at[self.pairs[np.minimum(at, len(self.pairs) - 1)] != pair] = len(self.pairs) - 1
+            return self.ranks[at] << 32 | left, self.joined[at]
+
+        due, becomes = look_up(np.arange(end))
+        while True:
+            first = np.minimum.reduceat(due, begins)
+            left = first[first < self.NONE << 32] & 0xFFFFFFFF
+            if not len(left):
+                break
+            gone = after[left]
+            ids[left], after[left] = becomes[left], after[gone]
+            before[after[gone]] = left
+            ids[gone], due[gone] = -1, self.NONE << 32
+            changed = np.append(left, before[left])
+            changed = changed[changed < end]
+            due[changed], becomes[changed] = look_up(changed)
+        stays = ids[:-1] >= 0
+        ends = (np.append(0, np.cumsum(stays))[bounds] * 4).tolist()
+        data = ids[:-1][stays].astype(np.int32).tobytes()
+        return [data[a:b] if whole else None for whole, a, b in zip(known.tolist(), ends, ends[1:])]
+
+
 class PieceModel:
     """Encodes and decodes by the pieces of a model file of the kind BPE with byte fallback."""
 
@@ -191,6 +249,7 @@ class PieceModel:
         apart = not any(SPACE in text.lstrip(SPACE) for text in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
         self.merged = Remembered(lambda word: array("i", self.merge(word)).tobytes())
+        self.merger = WordMerger(self.ids, self.order)
 
     def merge(self, word: str) -> list[int]:
         """Piece ids of a word: join the neighbours whose piece has the best score, the leftmost first."""
@@ -219,26 +278,41 @@ class PieceModel:
                 ids += map(self.bytes.__getitem__, part.encode())
         return ids
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the text's pieces with the begin and end ids, and where each begins and ends in its UTF-8 bytes.
-
-        The last piece of a character that is spelled in bytes spans it, the ones before it span nothing."""
-        ids, begins, ends = [self.begin], [[0] * len(self.begin)], [[0] * len(self.begin)]
-        at = done = 0
+    def _spans(self, text: str) -> Iterator[tuple[list[str], np.ndarray, int]]:
+        """The text's words, where each byte of them comes from, and the text's bytes; a long text in several spans."""
+        at = 0
         while at < len(text):
             cut = _CUT.search(text, at + SPAN) if len(text) - at > SPAN else None
             upto = cut.start() if cut else len(text)
             words, source = self.normalizer.normalized(text[at:upto], at == 0, upto == len(text))
-            found = np.frombuffer(b"".join(map(self.merged.__getitem__, self.words.findall(words))), np.int32)
-            places = source[np.append(0, np.cumsum(self.sizes[found]))] + done
-            ids.append(found)
-            begins.append(places[:-1])
-            ends.append(places[1:])
-            done += len(text[at:upto].encode("utf-8", "replace"))
+            yield self.words.findall(words), source, len(text[at:upto].encode("utf-8", "replace"))
             at = upto
-        for column, value in ((ids, self.end), (begins, [done] * len(self.end)), (ends, [done] * len(self.end))):
-            column.append(value)
-        return tuple(np.concatenate(column).astype(np.int32) for column in (ids, begins, ends))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids of each text's pieces with the begin and end ids, and where each begins and ends in the UTF-8 bytes.
+
+        The last piece of a character that is spelled in bytes spans it, the ones before it span nothing."""
+        self.merged.forget()
+        spans = [list(self._spans(text)) if len(text) <= SPAN else self._spans(text) for text in texts]
+        new = {word for parts in spans if isinstance(parts, list) for words, _, _ in parts for word in words
+               if word not in self.merged and len(word) <= TOGETHER}
+        for word, ids in zip(new, self.merger.merged(list(new))):
+            if ids is not None:
+                self.merged.remember(word, ids)
+        return [self._pieces(parts) for parts in spans]
+
+    def _pieces(self, spans: Iterable[tuple[list[str], np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, places, done = [self.begin], [np.zeros(len(self.begin), np.int64)], 0
+        ends = list(places)
+        for words, source, size in spans:
+            found = np.frombuffer(b"".join(map(self.merged.__getitem__, words)), np.int32)
+            bounds = source[np.append(0, np.cumsum(self.sizes[found]))] + done
+            ids.append(found)
+            places.append(bounds[:-1])
+            ends.append(bounds[1:])
+            done += size
+        last = np.full(len(self.end), done)
+        return tuple(np.concatenate(column).astype(np.int32) for column in ((*ids, self.end), (*places, last), (*ends, last)))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for; the mark that normalising puts before a text is left out."""
@@ -264,8 +338,8 @@ def encoded_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = held(model_file, lambda: PieceModel(model.value))
-        for batch in small_batches(batches):
-            found = [pieces.encode(text.as_py() or "") for text in batch["text"]]
+        for batch in small_batches(batches, limit=BATCH_BYTES):
+            found = pieces.encode([text.as_py() or "" for text in batch["text"]])
             ends = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
             lists = [pa.ListArray.from_arrays(ends, np.concatenate(column)) for column in zip(*found)]
             decoded = pa.array([pieces.decode(ids) for ids, _, _ in found], pa.string())

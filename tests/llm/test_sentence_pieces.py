@@ -13,12 +13,13 @@ from souk.llm.sentence_pieces import Normalizer, PieceModel, encoded_texts, litt
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ALPHABET = ["a", "e", "n", "t", "th", "ing", " ", " ", "  ", "\n", "\t", "é", "ß", "漢", "字", "🙂", "▁", "​", "ﬁ", "½", "é", " ",
             "´", "0", "1", ".", "<s>", "<0x41>", "\x00", "ｶﾞ", "Ⅷ", "　"]
+WORDS = ["the", "unbelievable", "of", "antidisestablishmentarianism", "größer", "information", "xzqj", "ooooooooo", "année"]
 
 
 def texts():
     draw = random.Random(5)
     made = ["".join(draw.choices(ALPHABET, k=draw.choice([1, 2, 5, 30, 200]))) for _ in range(600)]
-    return ["", " ", "  ", "\n", "a", " a", "a ", "▁", "▁▁ a", "the " * 50, "x" * 5000, " " * 300, "漢" * 700, *made]
+    return ["", " ", "  ", "\n", "a", " a", "a ", "▁", "▁▁ a", "the " * 50, "x" * 5000, " " * 300, "漢" * 700, " ".join(WORDS), *made]
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +38,7 @@ def byte_place(text, place):
 
 
 def test_pieces_spans_and_decoding_equal_the_library(library, model):
-    for text in texts():
-        ids, begins, ends = model.encode(text)
+    for text, (ids, begins, ends) in zip(texts(), model.encode(texts())):
         assert ids.tolist() == library.encode(text, add_bos=True, add_eos=True), text
         assert model.decode(ids) == library.decode(ids.tolist()), text
         pieces = library.encode(text, return_type="proto").pieces
@@ -54,9 +54,9 @@ def test_any_ids_decode_as_in_the_library(library, model):
 
 def test_long_texts_are_cut_without_a_trace(model, monkeypatch):
     text = " ".join(texts())
-    whole = [column.tolist() for column in model.encode(text)]
+    whole = [column.tolist() for column in model.encode([text])[0]]
     monkeypatch.setattr("souk.llm.sentence_pieces.SPAN", 50)
-    assert [column.tolist() for column in model.encode(text)] == whole
+    assert [column.tolist() for column in model.encode([text])[0]] == whole
 
 
 @pytest.mark.parametrize("rule", ["identity", "nfkc", "nmt_nfkc_cf"])
