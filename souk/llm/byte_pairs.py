@@ -13,7 +13,6 @@ import base64
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.pieces import pieces
-from souk.llm.workers import held
+from souk.llm.workers import Remembered, held
 from souk.sources.tables import read_table
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded parts that a task remembers.
-REMEMBERED = 600_000
+# Bytes that a task remembers encoded parts in, and as many for the matches within them.
+REMEMBERED_BYTES = 1 << 25
 
 # Children of a node of the segment tree: the parts of most words fit under one root.
 FAN = 16
@@ -87,24 +86,19 @@ def merge(part: bytes, values: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder(dict):
+class Encoder(Remembered):
     """Token ids of text parts as 32-bit numbers, remembered without the space before the part."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__(lambda part: self.ids(" " + part), REMEMBERED_BYTES)
         self.split = regex.compile(pattern)
         token_of = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([token_of.get(i) for i in range(max(token_of, default=-1) + 1)], pa.large_binary())
         values = {token: rank << POSITION_BITS for token, rank in ranks.items()}
-        self.merged = lru_cache(REMEMBERED // 2)(lambda match: array("i", merge(match.encode(), values)).tobytes())
+        self.merged = Remembered(lambda match: array("i", merge(match.encode(), values)).tobytes(), REMEMBERED_BYTES)
 
     def ids(self, part: str) -> bytes:
-        return b"".join(map(self.merged, self.split.findall(part)))
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        ids = self[part] = self.ids(" " + part)
-        return ids
+        return b"".join(map(self.merged.__getitem__, self.split.findall(part)))
 
     def encode(self, text: str) -> np.ndarray:
         out, begins = [], True

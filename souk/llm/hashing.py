@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes that are looked at in one go; a cut lies between words, so it changes nothing.
-SLICE = 1 << 21
+SLICE = 1 << 18
 
 _RANDOM = np.random.default_rng(20260301)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)

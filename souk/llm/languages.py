@@ -25,8 +25,8 @@ FITTED_DOCUMENTS = 3000
 # What a model keeps for each language: its most frequent words, and n-grams of each length.
 KEPT_WORDS, KEPT_GRAMS, LONGEST_GRAM = 20_000, 8_000, 4
 
-# Languages that a model tells apart at most, the most frequent first.
-LANGUAGES = 200
+# Numbers that a model may hold, one for each token and language; many languages keep fewer tokens each.
+MODEL_SIZE = 1 << 25
 
 UNKNOWN = "und"
 
@@ -103,14 +103,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     """Fit a model to labelled texts; rows without text or label are left out.
 
     About ``FITTED_DOCUMENTS`` documents of each language take part, so a
-    frequent language has no advantage.  No row at all gives an empty model."""
+    frequent language has no advantage.  Every label is learned; if there are so
+    many that the model would exceed ``MODEL_SIZE``, each keeps fewer tokens.  No
+    row at all gives an empty model."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], {})
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, FITTED_DOCUMENTS / n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    shares = rows.sparkSession.createDataFrame([(k, min(1.0, FITTED_DOCUMENTS / n)) for k, n in sizes.items()], "lang string, share double")
+    sample = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("token")) \
         .groupBy("lang", "token").agg(F.count("*").alias("n"))
     grams = [words.select("lang", F.lit(str(n)).alias("kind"), "n", F.explode(F.expr(
@@ -119,9 +120,10 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     tokens = words.select("lang", F.lit("word").alias("kind"), "n", "token")
     for gram in grams:
         tokens = tokens.union(gram)
+    kept_share = min(1.0, MODEL_SIZE / (len(sizes) ** 2 * (KEPT_WORDS + LONGEST_GRAM * KEPT_GRAMS)))
     first = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "token")
     kept = tokens.groupBy("lang", "kind", "token").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(first)) \
-        .where(F.col("rank") <= F.when(F.col("kind") == "word", KEPT_WORDS).otherwise(KEPT_GRAMS))
+        .where(F.col("rank") <= F.when(F.col("kind") == "word", round(KEPT_WORDS * kept_share)).otherwise(round(KEPT_GRAMS * kept_share)))
     languages, counts = sorted(sizes), {}
     column = {k: i for i, k in enumerate(languages)}
     for r in kept.select("kind", "token", "lang", "n").toLocalIterator():
@@ -153,12 +155,16 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel)
 def in_a_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no language: null texts and texts without a letter.
 
-    Without any label there is no model to ask, so the letters alone decide."""
+    The others without a ``lang`` get the predicted one.  Labels that are there
+    stay, so only unlabelled texts are looked at word by word.  Without any label
+    there is no model to ask, and ``lang`` stays null."""
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.withColumn("__found", predicted_language(docs.sparkSession, docs["text"], model)).where(
-        F.col("__found.lang_pred") != UNKNOWN).drop("__found")
+        return docs
+    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
+    found = F.nullif(predicted_language(docs.sparkSession, unlabelled, model)["lang_pred"], F.lit(UNKNOWN))
+    return docs.withColumn("lang", F.coalesce("lang", found))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
 from souk.llm.hashing import mix, shingle_sets
-from souk.llm.workers import small_batches
+from souk.llm.workers import BATCH_ROWS, batches_of, small_batches
 from souk.session import written
 from souk.sources.tables import read_table
 
@@ -29,6 +29,9 @@ KEYS, ROWS, LEAST_SIMILARITY = 36, 3, 80
 # A block holds about so many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 192, 1 << 17
 
+# Pairs of blocks that Spark hands to Python at a time; each may hold two megabytes.
+BLOCK_PAIRS = 8
+
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, KEYS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -157,8 +160,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         raise ValueError(f"the keys are made for a similarity of {LEAST_SIMILARITY} percent or more")
     doc_id, text = docs[id_column].cast("long"), docs[text_column]
     rows = docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), text.alias("text"))
-    sketches = written(rows.mapInArrow(
-        _sketches(words), "doc_id long, doc_key long, n_shingles long, node long, keys array<long>"), "sketches")
+    with batches_of(docs.sparkSession, BATCH_ROWS):
+        sketches = written(rows.mapInArrow(
+            _sketches(words), "doc_id long, doc_key long, n_shingles long, node long, keys array<long>"), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("doc_key").alias("doc_key"), F.count("*").alias("copies"),
         F.max("n_shingles").alias("n_shingles"))
@@ -181,15 +185,17 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     asked = lookups.join(sized(lookups), "home").groupBy("node").agg(F.collect_list(cell).alias("lookups"))
     wanted = nodes.select("node", "doc_key", "copies").join(member, "node").join(asked, "node")
 
-    sets = written(rows.select("doc_key", "text").join(wanted, "doc_key").select(
-        "node", "copies", "blocks", "lookups", "text").mapInArrow(
-        _shingles(words), "node long, copies long, blocks struct<home: long, block: long>, "
-        "lookups array<struct<home: long, block: long>>, shingles binary"), "shingles")
+    with batches_of(docs.sparkSession, BATCH_ROWS):
+        sets = written(rows.select("doc_key", "text").join(wanted, "doc_key").select(
+            "node", "copies", "blocks", "lookups", "text").mapInArrow(
+            _shingles(words), "node long, copies long, blocks struct<home: long, block: long>, "
+            "lookups array<struct<home: long, block: long>>, shingles binary"), "shingles")
     packed = F.collect_list(F.struct("node", "copies", "shingles"))
     members = sets.groupBy("blocks.home", "blocks.block").agg(packed.alias("members"))
     queries = sets.withColumn("at", F.explode("lookups")).groupBy("at.home", "at.block").agg(packed.alias("queries"))
-    links = written(queries.select("home", "queries").join(members.select("home", "members"), "home")
-                    .select("queries", "members").mapInArrow(_compare(percent), "a long, b long, n_links long"), "links")
+    with batches_of(docs.sparkSession, BLOCK_PAIRS):
+        links = written(queries.select("home", "queries").join(members.select("home", "members"), "home")
+                        .select("queries", "members").mapInArrow(_compare(percent), "a long, b long, n_links long"), "links")
 
     classes = connected_components(links).join(nodes.select("node", "first_id"), "node")
     ids = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -30,6 +30,9 @@ FEATURES, LEAST_DOCUMENTS = 1500, 4
 # Weights of the ridge penalty and of score changes between a sentence and its counterpart.
 RIDGE, COUNTERPART = 1e-3, 10.0
 
+# Sentences with a counterpart that take part in a fit; they are picked by a hash of the sentence.
+COUNTERPARTS = 4000
+
 THRESHOLD = 0.3
 
 # Terms for groups of people; a counterpart has the next term of the same row.
@@ -120,8 +123,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to the texts of ``docs(doc_id, text)`` by the 0 or 1 of ``labels(doc_id, toxic)``.
 
     The fit takes about ``FITTED_DOCUMENTS`` of each class, picked by a hash of
-    their id, and keeps the classes' true shares by its bias.  Rows without
-    text, id or label are left out.  Without both classes every text scores alike."""
+    their id, and about ``COUNTERPARTS`` sentences of theirs that name a group.  It
+    keeps the classes' true shares by its bias.  Rows without text, id or label are left out.  Without both classes every text scores alike."""
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     sizes = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
@@ -150,26 +153,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
         for batch in batches:
             texts = [t.as_py() for t in batch["text"]]
-            pairs = [[columns(s) for pair in counterparts(t)[:20] for s in pair] for t in texts]
+            pairs = [[{"before": columns(before), "after": columns(after)} for before, after in counterparts(t)] for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch["toxic"], pa.array([columns(set().union(*_words(t))) for t in texts], pa.list_(pa.int32())),
-                 pa.array(pairs, pa.list_(pa.list_(pa.int32())))], ["toxic", "columns", "pairs"])
+                 pa.array(pairs, pa.list_(pa.struct([("before", pa.list_(pa.int32())), ("after", pa.list_(pa.int32()))])))],
+                ["toxic", "columns", "pairs"])
 
-    drawn_rows = sample.mapInArrow(vectors, "toxic int, columns array<int>, pairs array<array<int>>").collect()
+    weighed = sample.mapInArrow(vectors, "toxic int, columns array<int>, pairs array<struct<before: array<int>, after: array<int>>>")
+    drawn_rows = weighed.select("toxic", "columns").collect()
     matrix = np.zeros((len(drawn_rows), len(column)), dtype=np.float32)
-    changes = []
     for i, r in enumerate(drawn_rows):
         matrix[i, r["columns"]] = 1
-        for before, after in zip(r["pairs"][::2], r["pairs"][1::2]):
-            if len(changes) < FITTED_DOCUMENTS:
-                change = np.zeros(len(column), dtype=np.float32)
-                change[before] += 1
-                change[after] -= 1
-                changes.append(change)
+    pairs = weighed.select(F.explode("pairs").alias("pair")).select("pair.*").orderBy(F.xxhash64("before", "after"), "before", "after") \
+        .limit(COUNTERPARTS).collect()
+    changes = np.zeros((len(pairs), len(column)), dtype=np.float32)
+    for change, pair in zip(changes, pairs):
+        change[pair["before"]] += 1
+        change[pair["after"]] -= 1
     labels = np.array([r["toxic"] for r in drawn_rows], dtype=np.float32)
     if not len(labels):
         return ToxicityModel({}, float(np.log(sizes[1] / sizes[0])))
-    weights, bias = fit(matrix, labels, np.array(changes, dtype=np.float32).reshape(-1, len(column)))
+    weights, bias = fit(matrix, labels, changes)
     bias += np.log(sizes[1] / sizes[0]) - np.log(drawn[1] / drawn[0])  # the classes' true shares
     return ToxicityModel({f: float(weights[i]) for f, i in column.items() if weights[i]}, bias)
 

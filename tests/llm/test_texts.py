@@ -165,6 +165,27 @@ def test_languages(spark, sf001):
     assert languages.fit_languages(docs.limit(0)).predict("some text") == ("und", 0.0)
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    """Also with more languages than a model holds all tokens of."""
+    monkeypatch.setattr(languages, "MODEL_SIZE", 1 << 20)
+    rows = [(f"wort{chr(0x4E00 + i)} nur{chr(0x4E00 + i)} " * 5, f"l{i}") for i in range(230)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert [model.predict(text)[0] for text, _ in rows] == [lang for _, lang in rows]
+
+
+def test_unlabelled_texts_get_a_language(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "die Katze", None), (4, "123", "en"), (5, "the dog", None)]
+    found = languages.in_a_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in found) == [(1, "en"), (2, "de"), (3, "de"), (5, "en")]
+
+
+def test_many_lines_of_one_text_are_removed_in_one_pass(spark):
+    """A document that repeats one made-up line a hundred thousand times."""
+    rows = [(1, "\n".join(["all the same words in every line of it"] * 100_000)), (2, "another line that nothing else ever says here")]
+    found = repeated_lines.without_repeated_lines(table(spark, rows)).select("doc_id", "text", "removed_lines").collect()
+    assert sorted(tuple(r) for r in found) == [(1, "all the same words in every line of it", 99_999), (*rows[1], 0)]
+
+
 def test_texts_without_labels_are_in_a_language(spark):
     docs = table(spark, [(1, "some text"), (2, None), (3, "12 ²!"), (4, "ж")]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r["doc_id"] for r in languages.in_a_language(docs).collect()) == [1, 4]
