@@ -39,18 +39,23 @@ def validate(products: DataFrame) -> DataFrame:
     return products.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
+def log_values(products: DataFrame, partitions: int = 3) -> DataFrame:
+    """JSON values keyed by product id, with the log partition of each; null fields are left out."""
+    value = F.to_json(F.struct(*[F.col(f) for f in PRODUCT_FIELDS]), {"ignoreNullFields": "true"})
+    return products.select(
+        F.col("product_id").alias("key"), value.alias("value"),
+        F.pmod(F.hash(F.col("product_id")), F.lit(partitions)).cast("int").alias("partition"),
+        "_source_file", "position", "_arrived_at")
+
+
 def keyed_log(products: DataFrame, partitions: int = 3) -> DataFrame:
     """JSON values keyed by product id over ``partitions`` log partitions.
 
     The partition is a hash of the key, so one product's records share a
     partition and keep their arrival order; offsets count from 0 per
-    partition in arrival order.  Null fields are left out of the JSON.
+    partition in arrival order.
     """
-    value = F.to_json(F.struct(*[F.col(f) for f in PRODUCT_FIELDS]), {"ignoreNullFields": "true"})
-    keyed = products.select(
-        F.col("product_id").alias("key"), value.alias("value"),
-        F.pmod(F.hash(F.col("product_id")), F.lit(partitions)).cast("int").alias("partition"),
-        "_source_file", "position", "_arrived_at")
+    keyed = log_values(products, partitions)
     numbered = row_number_within(keyed, ["_arrived_at", "_source_file", "position"], "offset", group=["partition"])
     return numbered.withColumn("offset", F.col("offset") - 1).select(*keyed.columns, "offset")
 
