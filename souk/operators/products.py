@@ -163,6 +163,23 @@ def gate_products(scanned: DataFrame) -> DataFrame:
             .withColumn("filtered_description", F.when(accepted, F.col("description"))))
 
 
+def accepted_records(gated: DataFrame) -> DataFrame:
+    """Accepted products as they are published."""
+    return gated.where("verdict = 'accepted'").select(
+        "product_id", "name", "original_description", "filtered_description", "price", "category", "brand",
+        "stock", "sku", "tags", "images", "specifications", "created_at", "updated_at", "index", "store_id",
+        F.lit(False).alias("has_profanity"), F.lit(0).alias("profanity_count"),
+        F.array().cast("array<string>").alias("banned_words_found"),
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("filter_timestamp"),
+        "_source_file", "position", "_arrived_at")
+
+
+def held_back(gated: DataFrame) -> DataFrame:
+    """Rejected and faulty records, with what is wrong with them."""
+    return gated.where("verdict != 'accepted'").select(
+        "_source_file", "position", "product_id", "verdict", "reason", "profanity_count", "banned_words_found")
+
+
 def mask_products(scanned: DataFrame) -> DataFrame:
     """Masked description and tags, and whether the record would pass."""
     desc_words = F.col("desc_scan.banned_words_found")

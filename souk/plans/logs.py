@@ -9,7 +9,7 @@ from souk.operators import logs as L
 from souk.operators.lake import compact_lake, lake_table, write_lake
 from souk.plans.common import table
 from souk.session import new_work_dir
-from souk.sources.appends import append_new
+from souk.sources.appends import append_new, write_apart
 from souk.sources.csv_files import csv_log_records
 
 LAKE_TOPICS = ["shop-clear", "client-searches"]
@@ -24,9 +24,13 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log(spark, tables_dir).filter(F.col("topic") == "requests")
 
 
-def decode_log_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request messages with status; rejects keep readable raw forms."""
-    return L.decode_values(requests(spark, tables_dir)).drop("topic")
+def decode_log_values(spark: SparkSession, tables_dir: str, decoded_root: str | None = None) -> DataFrame:
+    """Typed request messages with status; rejects keep readable raw forms.
+
+    Rejects go to the table ``rejected`` under ``decoded_root``, all others to ``decoded``."""
+    rejected = F.col("status") == "rejected"
+    return write_apart(L.decode_values(requests(spark, tables_dir)), decoded_root or new_work_dir(spark, "decoded"),
+                       {"decoded": ~rejected, "rejected": rejected}, ["topic", "partition", "offset"]).drop("topic")
 
 
 def describe_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +122,14 @@ def read_lake_days(spark: SparkSession, tables_dir: str, lake_root: str | None =
             .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
-def publish_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted products from the log as search documents."""
-    return L.search_documents(log(spark, tables_dir))[0]
+def publish_search_documents(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Accepted products from the log as search documents, each added once to ``documents`` under ``store_root``.
+
+    Records whose value can't be read go to ``failures``."""
+    root = store_root or new_work_dir(spark, "search-documents")
+    documents, failures = L.search_documents(log(spark, tables_dir))
+    append_new(failures, f"{root}/failures", ["doc_id"])
+    return append_new(documents, f"{root}/documents", ["doc_id"])
 
 
 def csv_people_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from souk.functions.text import norm_key, is_blank
 from souk.operators import products as P
 from souk.operators import wordlists as wl
 from souk.plans.common import table
 from souk.plans.products import products
+from souk.session import new_work_dir, written
+from souk.sources.appends import append_new, held_rows
 
 VERDICT_COLUMNS = ["_source_file", "position", "product_id", "verdict", "profanity_count", "banned_words_found",
                    "original_description", "filtered_description"]
@@ -90,9 +93,22 @@ def scan_product_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("_source_file", "position", "product_id", F.col("tag_scan.*")).select(*SCAN_COLUMNS)
 
 
-def moderate_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gate verdict of each record against the list in force at its arrival."""
-    return P.gate_products(scanned_as_of(spark, tables_dir)).select(*VERDICT_COLUMNS)
+def moderate_product_feed(spark: SparkSession, tables_dir: str, gate_root: str | None = None) -> DataFrame:
+    """Gate verdict of each record against the list in force at its arrival.
+
+    Writes the tables ``accepted``, ``held`` (the others, and why), ``verdicts`` and
+    last ``totals``, a row for each run, under ``gate_root``.  A record in
+    ``verdicts`` is done: a later run, also after a stop, judges only the others."""
+    root, record = gate_root or new_work_dir(spark, "gate"), ["_source_file", "position"]
+    edits, done = updates(spark, tables_dir), held_rows(spark, f"{root}/verdicts", StructType().add(record[0], "string").add(record[1], "integer"))
+    new = products(spark, tables_dir).join(done, record, "left_anti")
+    gated = written(P.gate_products(P.scan_products(new, P.interval_entries(edits), as_of=F.col("_arrived_at"))), "judged")
+    append_new(P.accepted_records(gated), f"{root}/accepted", record)
+    append_new(P.held_back(gated), f"{root}/held", record)
+    verdicts = append_new(gated.select(*VERDICT_COLUMNS), f"{root}/verdicts", record)
+    totals = P.moderation_totals(verdicts, wl.current_list(edits, wl.PRODUCTS, with_position=False))
+    totals.withColumn("judged_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/totals")
+    return verdicts
 
 
 def moderate_products_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +134,7 @@ def product_moderation_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def moderation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of the gate and the size of the current list."""
-    verdicts = moderate_product_feed(spark, tables_dir)
+    verdicts = P.gate_products(scanned_as_of(spark, tables_dir))
     return P.moderation_totals(verdicts, product_word_list(spark, tables_dir))
 
 

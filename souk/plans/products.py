@@ -9,7 +9,7 @@ from souk.operators import products as P
 from souk.plans.common import FEED_NOW_MS, table
 from souk.schemas import PRODUCT_FIELDS
 from souk.session import new_work_dir, written
-from souk.sources.appends import append_new, held_rows
+from souk.sources.appends import append_new, held_rows, write_apart
 from souk.sources.versions import KeyedTable
 from souk.sources.product_files import read_products, records_per_file, unreadable_files
 
@@ -58,15 +58,19 @@ def product_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest(table(spark, tables_dir, "product_files"))
 
 
-def validate_product_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid flag and missing-field reasons per record."""
-    return P.validate(products(spark, tables_dir)).select("_source_file", "position", "product_id", "valid", "reasons")
+def validate_product_contract(spark: SparkSession, tables_dir: str, checked_root: str | None = None) -> DataFrame:
+    """Valid flag and missing-field reasons per record.
 
+    Whole records go to the tables ``valid`` and ``rejected`` under ``checked_root``."""
+    outputs = {"valid": F.col("valid"), "rejected": ~F.col("valid")}
+    return write_apart(P.validate(products(spark, tables_dir)), checked_root or new_work_dir(spark, "checked-products"), outputs,
+                       ["_source_file", "position"]).select("_source_file", "position", "product_id", "valid", "reasons")
 
-def keyed_product_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records as JSON values keyed by product id over three partitions."""
-    return P.keyed_log(products(spark, tables_dir)).select("key", "value", "partition", "offset",
-                                                           "_source_file", "position")
+
+def keyed_product_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Records as JSON values keyed by product id over three partitions, added to the log at ``log_path``."""
+    log = P.keyed_log(products(spark, tables_dir)).select("key", "value", "partition", "offset", "_source_file", "position")
+    return append_new(log, log_path or new_work_dir(spark, "product-log"), ["_source_file", "position"])
 
 
 def upsert_product_catalogue(spark: SparkSession, tables_dir: str, catalogue_root: str | None = None) -> DataFrame:

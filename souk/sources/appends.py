@@ -10,10 +10,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from souk.session import written
+
 
 def held_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What the table at ``path`` holds; nothing if it was never written."""
@@ -38,6 +40,14 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
     return held_rows(rows.sparkSession, path, rows.schema)
 
 
+def write_apart(rows: DataFrame, root: str, outputs: dict[str, Column], keys: Sequence[str]) -> DataFrame:
+    """Add to each table ``<root>/<output>`` the new rows that belong there, and return all ``rows``, computed once."""
+    rows = written(rows, "outputs")
+    for name, belongs in outputs.items():
+        append_new(rows.where(belongs), f"{root}/{name}", keys)
+    return rows
+
+
 def committed_rows(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Rows of all runs that ``commit_run`` finished under ``root``."""
     of_run = StructType().add("run", "string")
