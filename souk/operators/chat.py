@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.text import substring_pattern
 from souk.functions.times import parse_iso_utc
 from souk.operators import wordlists as wl
 from souk.operators.scanning import attach_candidates, censor
@@ -50,20 +49,18 @@ def chat_list(updates: DataFrame) -> DataFrame:
 
 def chat_entries(words: DataFrame) -> DataFrame:
     """Censoring entries: rank 0 for all, so ties sort by code point."""
-    return words.select("word", F.lit(0).cast("long").alias("rank"), F.length("word").cast("int").alias("len"),
-                        substring_pattern(F.col("word")).alias("pattern"), *[c for c in words.columns
-                                                                            if c.startswith("valid_")])
+    return words.select("word", F.lit(0).cast("long").alias("rank"), *[c for c in words.columns if c in ("begins", "ends")])
+
+
+def listed_spans(intervals: DataFrame) -> DataFrame:
+    """Entries with the messages' numbers for which a word was listed: from after its add until its removal."""
+    return chat_entries(intervals.select("word", (F.col("valid_from_seq") + 1).alias("begins"), (F.col("valid_to_seq") + 1).alias("ends")))
 
 
 def censor_messages(messages: DataFrame, entries: DataFrame, as_of_seq: bool = False) -> DataFrame:
     """Add ``_censored`` struct(filtered, was_filtered) to each message."""
-    df = attach_candidates(messages, F.array("content"), entries, "_words", inside=True)
-    words = F.col("_words")
-    if as_of_seq:
-        s = F.col("seq")
-        words = F.filter(words, lambda e: (e["valid_from_seq"] < s)
-                         & (e["valid_to_seq"].isNull() | (e["valid_to_seq"] >= s)))
-    return df.withColumn("_censored", censor(F.col("content"), words)).drop("_words")
+    df = attach_candidates(messages, F.array("content"), entries, "_words", inside=True, at=F.col("seq") if as_of_seq else None)
+    return df.withColumn("_censored", censor(F.col("content"), F.col("_words"))).drop("_words")
 
 
 def deliver(judged: DataFrame) -> DataFrame:
@@ -110,8 +107,7 @@ def block_state_as_of(messages: DataFrame, events: DataFrame) -> DataFrame:
 def moderate_as_of(messages: DataFrame, events: DataFrame, updates: DataFrame) -> DataFrame:
     """Each message with blocks and words as they stood at its seq."""
     judged = block_state_as_of(messages, events)
-    iv = wl.list_intervals(updates, wl.CHAT).select("word", "valid_from_seq", "valid_to_seq")
-    entries = chat_entries(iv)
+    entries = listed_spans(wl.list_intervals(updates, wl.CHAT))
     return deliver(censor_messages(judged, entries, as_of_seq=True))
 
 
@@ -126,7 +122,7 @@ def moderate_with_histories(messages: DataFrame, blocks: DataFrame, words: DataF
     edits = words.select("word", F.explode("changes").alias("change")).select(
         F.lit(wl.CHAT.name).alias("list_name"), "word", F.col("change.seq").alias("seq"), F.lit(None).cast("string").alias("timestamp"),
         F.when(F.col("change.active"), wl.CHAT.add).otherwise(wl.CHAT.remove).alias("action"))
-    entries = chat_entries(wl.list_intervals(edits, wl.CHAT).select("word", "valid_from_seq", "valid_to_seq"))
+    entries = listed_spans(wl.list_intervals(edits, wl.CHAT))
     return deliver(censor_messages(judged, entries, as_of_seq=True))
 
 

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.text import stars, tokens, ustrip, whole_word_pattern
+from souk.functions.text import stars, substring_pattern, tokens, ustrip, whole_word_pattern
+from souk.operators.ordered import last_known
+from souk.session import written
 
 # Anchor of words without letters and digits: they are candidates for every text.
 NO_ANCHOR = ""
@@ -37,36 +39,54 @@ def _anchors_inside(vocabulary: DataFrame, anchors: DataFrame) -> DataFrame:
             .join(anchors, "anchor", "left_semi"))
 
 
+def _listed_at(held: DataFrame, spans: DataFrame) -> DataFrame:
+    """``held`` words that were listed at ``_at``, with the ``rank`` they had then.
+
+    Each time that is asked for a word looks up the last span that began until
+    then, so a word that was listed many times costs no more than its edits."""
+    begun = spans.where("ends is null or begins < ends").select("word", F.col("begins").alias("_at"), F.struct("rank", "ends").alias("span"))
+    asked = held.select("word", "_at").distinct()
+    both = begun.unionByName(asked, allowMissingColumns=True).withColumn("asks", F.col("span").isNull())
+    known = last_known(both, ["_at", "asks"], "span", "last", ["word"]).where(
+        "asks and last is not null and (last.ends is null or _at < last.ends)")
+    return held.join(known.select("word", "_at", "last.rank"), ["word", "_at"])
+
+
 def attach_candidates(df: DataFrame, texts: Column, entries: DataFrame, name: str,
-                      inside: bool = False) -> DataFrame:
+                      inside: bool = False, at: Column | None = None) -> DataFrame:
     """Add ``name``: the list words that may occur in the array ``texts``, longest first, then by rank and word.
 
-    ``entries`` has word, rank, len, pattern and any further fields, all of
-    which the array's structs carry.  With ``inside``, words also count within
-    longer ones.  Rows without candidates get an empty array."""
-    entries = entries.withColumn("anchor", _anchor(F.col("word")))
+    ``entries`` has word and rank.  With ``at``, it has a row for each span in
+    which a word was listed, from ``begins`` until before ``ends`` (null: it still
+    is), and only words listed at the row's ``at`` are candidates.  With ``inside``,
+    words also count within longer ones.  Rows without candidates get an empty array."""
+    fixed = ["word"] if at is not None else ["word", "rank"]
+    # Read from a table, a list of usual size is known to be small, and no token travels to be compared with it.
+    words = written(entries.select(*fixed, _anchor(F.col("word")).alias("anchor")).distinct(), "list-words")
     own = F.flatten(F.transform(F.coalesce(texts, F.array().cast("array<string>")),
                                 lambda t: F.coalesce(tokens(t), F.array().cast("array<string>"))))
-    keyed = df.withColumn("_texts", F.xxhash64(texts))  # texts that share a hash only share candidates
-    places = keyed.select("_texts", F.explode(F.array_distinct(F.array_append(own, F.lit(NO_ANCHOR)))).alias("token")).distinct()
+    keyed, keys = df.withColumn("_texts", F.xxhash64(texts)), ["_texts"]  # texts that share a hash only share candidates
+    if at is not None:
+        keyed, keys = keyed.withColumn("_at", at), ["_texts", "_at"]
+    places = keyed.select(*keys, F.explode(F.array_distinct(F.array_append(own, F.lit(NO_ANCHOR)))).alias("token"))
     if inside:
-        parts = _anchors_inside(places.select("token").distinct(), entries.select("anchor").distinct())
-        places = places.join(parts, "token").select("_texts", "anchor").distinct()
+        parts = written(_anchors_inside(places.select("token").distinct(), words.select("anchor").distinct()), "tokens-with-words")
+        places = places.join(parts, "token")
     else:
         places = places.withColumnRenamed("token", "anchor")
-    fields = [c for c in entries.columns if c != "anchor"]
-    entry = F.struct((-F.col("len")).alias("_longest"), F.col("rank").alias("_rank"), F.col("word").alias("_word"), *fields)
-    found = places.join(entries, "anchor").groupBy("_texts").agg(F.sort_array(F.collect_list(entry)).alias(name))
-    types = entries.select(F.array(F.struct(*fields))).schema[0].dataType
-    bare = F.transform(name, lambda e: F.struct(*[e[f].alias(f) for f in fields]))
-    return keyed.join(found, "_texts", "left").drop("_texts").withColumn(
-        name, F.coalesce(bare, F.array().cast(types)))
+    held = places.join(words, "anchor").select(*keys, *fixed).distinct()
+    if at is not None:
+        held = _listed_at(written(held, "words-in-texts"), entries)
+    entry = F.struct((-F.length("word")).alias("_longest"), "rank", "word")
+    found = held.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    return keyed.join(found, keys, "left").drop(*keys).withColumn(name, F.coalesce(
+        F.transform(name, lambda e: F.struct(e["word"].alias("word"))), F.array().cast("array<struct<word:string>>")))
 
 
 # ------------------------------------------------------------------ finding
 
 def _hits(text: Column, lowered: Column, e: Column) -> Column:
-    return F.when(F.instr(lowered, e["word"]) > 0, F.regexp_count(text, e["pattern"])).otherwise(F.lit(0))
+    return F.when(F.instr(lowered, e["word"]) > 0, F.regexp_count(text, whole_word_pattern(e["word"]))).otherwise(F.lit(0))
 
 
 def find_in_text(text: Column, words: Column) -> Column:
@@ -139,8 +159,9 @@ def censor(text: Column, words: Column) -> Column:
     init = F.struct(text.alias("t"), F.lit(False).alias("f"))
 
     def step(acc: Column, e: Column) -> Column:
-        hit = (F.instr(F.lower(acc["t"]), e["word"]) > 0) & F.regexp_like(acc["t"], e["pattern"])
-        return F.when(hit, F.struct(F.regexp_replace(acc["t"], e["pattern"], stars(e["len"])).alias("t"),
+        pattern = substring_pattern(e["word"])
+        hit = (F.instr(F.lower(acc["t"]), e["word"]) > 0) & F.regexp_like(acc["t"], pattern)
+        return F.when(hit, F.struct(F.regexp_replace(acc["t"], pattern, stars(F.length(e["word"]))).alias("t"),
                                     F.lit(True).alias("f"))).otherwise(acc)
 
     out = F.aggregate(words, init, step)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.text import norm_key, whole_word_pattern, substring_pattern
+from souk.functions.text import norm_key
 from souk.functions.times import parse_iso_utc
 from souk.operators.ordered import global_row_number
 
@@ -193,12 +193,6 @@ def clear_list_edits(active: DataFrame, request_id: str, now_text: str) -> DataF
 
 # ------------------------------------------------------------ dictionaries
 
-DICT_ENTRY = "struct<word:string,rank:bigint,len:int,pattern:string>"
-
-
-def dictionary_entries(words: DataFrame, rank_col: str, whole_word: bool = True,
-                       extra_fields: tuple[str, ...] = ()) -> DataFrame:
-    """Words with their match pattern, length and rank (for ordering), and any extra fields."""
-    pattern = whole_word_pattern(F.col("word")) if whole_word else substring_pattern(F.col("word"))
-    return words.select("word", F.col(rank_col).cast("long").alias("rank"),
-                        F.length("word").cast("int").alias("len"), pattern.alias("pattern"), *extra_fields)
+def dictionary_entries(words: DataFrame, rank_col: str) -> DataFrame:
+    """Words with their rank, for ordering."""
+    return words.select("word", F.col(rank_col).cast("long").alias("rank"))

@@ -38,3 +38,12 @@ def test_an_empty_list_finds_nothing(spark):
     words = spark.createDataFrame([], "word string")
     rows = spark.createDataFrame([("ban",)], "content string")
     assert chat.censor_messages(rows, chat.chat_entries(words)).first()["_censored"]["was_filtered"] is False
+
+
+def test_a_word_listed_many_times_is_one_candidate(spark):
+    """Listed in every even hour, with a new rank each time; texts come at the start, in the middle and at the end of hours."""
+    spans = spark.range(200).selectExpr("'ban' as word", "id as rank", "id * 120 as begins", "if(id = 199, null, id * 120 + 60) as ends")
+    rows = spark.createDataFrame([("a ban", m) for m in (-1, 0, 59, 60, 150, 185, 50_000)], "text string, minute long")
+    got = attach_candidates(rows, F.array("text"), spans, "words", at=F.col("minute")).collect()
+    assert {r["minute"]: [w["word"] for w in r["words"]] for r in got} == {
+        -1: [], 0: ["ban"], 59: ["ban"], 60: [], 150: ["ban"], 185: [], 50_000: ["ban"]}
