@@ -21,7 +21,7 @@ from souk.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a language."""
+    """Documents whose text is in a language, with the language that it is in."""
     return in_a_language(docs)
 
 

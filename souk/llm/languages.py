@@ -30,6 +30,9 @@ MODEL_SIZE = 1 << 25
 
 UNKNOWN = "und"
 
+# Probability from which a text's own language counts more than its label.
+SURE = 0.99
+
 # Word scores that a task remembers, and characters of a long text that it splits into words at a time.
 REMEMBERED, SPAN = 120_000, 1 << 20
 
@@ -155,16 +158,18 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel)
 def in_a_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no language: null texts and texts without a letter.
 
-    The others without a ``lang`` get the predicted one.  Labels that are there
-    stay, so only unlabelled texts are looked at word by word.  Without any label
-    there is no model to ask, and ``lang`` stays null."""
+    The language of every other text is predicted.  It becomes the ``lang`` of texts
+    that have none, and of those whose label their words surely contradict, so all
+    later stages and the result can rely on ``lang``.  Without any label there is no
+    model to ask, and ``lang`` stays null."""
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    found = F.nullif(predicted_language(docs.sparkSession, unlabelled, model)["lang_pred"], F.lit(UNKNOWN))
-    return docs.withColumn("lang", F.coalesce("lang", found))
+    found = docs.withColumn("_found", predicted_language(docs.sparkSession, docs["text"], model))
+    counts = F.col("lang").isNull() | (F.col("_found.score") >= SURE)
+    own = F.when(counts, F.nullif(F.col("_found.lang_pred"), F.lit(UNKNOWN)))
+    return found.withColumn("lang", F.coalesce(own, "lang")).drop("_found")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,6 +179,13 @@ def test_unlabelled_texts_get_a_language(spark):
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(1, "en"), (2, "de"), (3, "de"), (5, "en")]
 
 
+def test_the_text_counts_more_than_a_wrong_label(spark):
+    """Made-up texts; number 50 is in another language than its label says."""
+    rows = [(i, "the cat and the dog are in the house", "en") if i % 2 else (i, "der Hund und die Katze sind im Haus", "de") for i in range(50)]
+    found = languages.in_a_language(spark.createDataFrame([*rows, (50, "the dog and the cat are in the house", "de")], "doc_id long, text string, lang string"))
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {**{i: lang for i, _, lang in rows}, 50: "en"}
+
+
 def test_many_lines_of_one_text_are_removed_in_one_pass(spark):
     """A document that repeats one made-up line a hundred thousand times."""
     rows = [(1, "\n".join(["all the same words in every line of it"] * 100_000)), (2, "another line that nothing else ever says here")]
