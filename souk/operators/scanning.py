@@ -49,7 +49,8 @@ def _listed_at(held: DataFrame, spans: DataFrame) -> DataFrame:
     both = begun.unionByName(asked, allowMissingColumns=True).withColumn("asks", F.col("span").isNull())
     known = last_known(both, ["_at", "asks"], "span", "last", ["word"]).where(
         "asks and last is not null and (last.ends is null or _at < last.ends)")
-    return held.join(known.select("word", "_at", "last.rank"), ["word", "_at"])
+    # A few MB of files hold many rows of few words.  By that size Spark would collect them on its driver, so they are sorted instead.
+    return held.hint("merge").join(known.select("word", "_at", "last.rank"), ["word", "_at"])
 
 
 def attach_candidates(df: DataFrame, texts: Column, entries: DataFrame, name: str,

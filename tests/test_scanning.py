@@ -1,10 +1,12 @@
 """Which words a text holds, where words and texts have odd edges.  All texts are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from souk.operators import chat, wordlists
-from souk.operators.scanning import attach_candidates, find_in_text
+from souk.operators.scanning import _listed_at, attach_candidates, find_in_text
 
 WORDS = ["ban", "c++", "ban list", "++", "naïve", "a-b", "x"]
 
@@ -47,3 +49,13 @@ def test_a_word_listed_many_times_is_one_candidate(spark):
     got = attach_candidates(rows, F.array("text"), spans, "words", at=F.col("minute")).collect()
     assert {r["minute"]: [w["word"] for w in r["words"]] for r in got} == {
         -1: [], 0: ["ban"], 59: ["ban"], 60: [], 150: ["ban"], 185: [], 50_000: ["ban"]}
+
+
+def test_words_in_texts_are_not_collected(spark):
+    """However small their files are, the words of all texts are joined by sorting with the times at which they were listed."""
+    spans = spark.createDataFrame([("ban", 0, 0, None)], "word string, rank long, begins long, ends long")
+    held = spark.createDataFrame([(1, "ban", 5)], "_texts long, word string, _at long")
+    listed = _listed_at(held, spans)
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[word#\d+, _at#", plan) and not re.search(r"BroadcastHashJoin \[word#\d+, _at#", plan)
+    assert [tuple(r) for r in listed.select("_texts", "word", "rank").collect()] == [(1, "ban", 0)]
